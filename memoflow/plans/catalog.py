@@ -21,3 +21,21 @@ def project_catalog_full(spark: SparkSession, tables_dir: str) -> DataFrame:
 def epoch_numeric(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Catalog dates (seconds since 2001-01-01) as UTC ISO-8601 text."""
     return catalog_dates(Tables(spark, tables_dir).recordings())
+
+
+# DuckDB SQL stating what the catalog reports return, over tables registered
+# as views under their names.  Used by the test suite as an independent check.
+CREATED_AT_SQL = "strftime(make_timestamp(CAST((floor(ZDATE) + 978307200) * 1000000 AS BIGINT)), '%Y-%m-%dT%H:%M:%SZ')"
+
+PROJECT_CATALOG_FULL_SQL = f"""
+SELECT Z_PK AS recording_id,
+       '/data/memos/Recordings/' || ZPATH AS audio_path,
+       coalesce(ZENCRYPTEDTITLE, ZCUSTOMLABEL) AS title,
+       {CREATED_AT_SQL} AS created_at,
+       ZDURATION AS duration_seconds, ZTRANSCRIPTION AS transcription,
+       ZLATITUDE AS latitude, ZLONGITUDE AS longitude,
+       ZPLACENAME AS place_name, ZDEVICE AS device, ZFOLDER AS folder
+FROM recordings
+"""
+
+EPOCH_NUMERIC_SQL = f"SELECT Z_PK AS recording_id, {CREATED_AT_SQL} AS created_at FROM recordings"

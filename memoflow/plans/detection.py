@@ -91,3 +91,63 @@ def shard_sizes(spark: SparkSession, tables_dir: str, size: int = 10) -> DataFra
         .groupBy("shard")
         .agg(F.count(F.lit(1)).cast("bigint").alias("row_count"))
     )
+
+
+# DuckDB SQL stating what the detection reports return (test oracles).
+COMMITTED_SQL = "NOT ends_with(shard, '_tmp')"
+
+KNOWN_IDS_SQL = f"""
+SELECT DISTINCT recording_id FROM (
+  SELECT recording_id FROM published_rows
+  UNION ALL SELECT recording_id FROM legacy_rows
+  UNION ALL SELECT recording_id FROM shard_rows WHERE {COMMITTED_SQL})
+WHERE recording_id IS NOT NULL
+"""
+
+PUBLISHED_IDS_SQL = """
+SELECT DISTINCT recording_id FROM (
+  SELECT recording_id FROM published_rows UNION ALL SELECT recording_id FROM legacy_rows)
+WHERE recording_id IS NOT NULL
+"""
+
+LOCAL_SHARD_IDS_SQL = f"SELECT DISTINCT recording_id FROM shard_rows WHERE {COMMITTED_SQL}"
+
+DETECT_NEW_IDS_SQL = f"""
+SELECT Z_PK AS recording_id FROM recordings
+WHERE Z_PK NOT IN ({KNOWN_IDS_SQL})
+"""
+
+DETECT_NEW_COUNT_SQL = f"SELECT count(*) AS new_rows FROM ({DETECT_NEW_IDS_SQL})"
+
+DETECT_NOT_IN_NULL_SQL = f"""
+WITH kv AS (
+  SELECT recording_id FROM published_rows
+  UNION ALL SELECT recording_id FROM legacy_rows
+  UNION ALL SELECT recording_id FROM shard_rows WHERE {COMMITTED_SQL})
+SELECT 'not_in' AS mode, count(*) AS new_rows FROM recordings WHERE Z_PK NOT IN (SELECT recording_id FROM kv)
+UNION ALL
+SELECT 'left_anti', count(*) FROM recordings WHERE Z_PK NOT IN (SELECT recording_id FROM kv WHERE recording_id IS NOT NULL)
+"""
+
+ASSIGN_SHARDS_SQL = """
+SELECT recording_id, shard_no, printf('shard_%04d', shard_no) AS shard FROM (
+  SELECT Z_PK AS recording_id, 1 + (row_number() OVER (ORDER BY Z_PK) - 1) // 10 AS shard_no FROM recordings)
+"""
+
+SHARD_NUMBERS_SQL = r"""
+SELECT CAST(regexp_extract(name, '^shard_([0-9]+)\.parquet$', 1) AS BIGINT) AS n FROM (
+  SELECT shard || '.parquet' AS name FROM shard_rows {where}
+  UNION ALL SELECT regexp_extract(file, '[^/]*$') FROM published_rows
+  UNION ALL SELECT regexp_extract(file, '[^/]*$') FROM legacy_rows)
+WHERE regexp_matches(name, '^shard_[0-9]+\.parquet$')
+"""
+
+NEXT_SHARD_NUMBER_SQL = f"SELECT coalesce(max(n), 0) + 1 AS next_no FROM ({SHARD_NUMBERS_SQL.format(where='')})"
+
+SHARD_SIZES_SQL = f"""
+WITH s AS (SELECT coalesce(max(n), 0) + 1 AS start FROM ({SHARD_NUMBERS_SQL.format(where='WHERE ' + COMMITTED_SQL)})),
+new AS (SELECT Z_PK FROM recordings WHERE Z_PK NOT IN ({KNOWN_IDS_SQL}))
+SELECT printf('shard_%04d', shard_no) AS shard, count(*) AS row_count FROM (
+  SELECT (SELECT start FROM s) + (row_number() OVER (ORDER BY Z_PK) - 1) // 10 AS shard_no FROM new)
+GROUP BY shard_no
+"""

@@ -66,3 +66,48 @@ def rewrite_touched_shards(spark: SparkSession, tables_dir: str, transform: Payl
     run = payload_run(spark, tables_dir, transform)
     touched = run.where("_processed").select("shard").distinct()
     return run.join(touched, "shard", "left_semi").select("shard", "recording_id", "audio", "audio_original")
+
+
+# DuckDB SQL stating what the payload reports return (test oracles).  The
+# payload transform there is the check transform: 'fLaC' || content, failing
+# on empty content.
+_COMMITTED = "NOT ends_with(shard, '_tmp')"
+
+PENDING_ROWS_SQL = f"""
+SELECT shard, recording_id, audio_path FROM shard_rows
+WHERE {_COMMITTED} AND audio IS NULL AND audio_path IS NOT NULL
+"""
+
+SOURCE_PRESENCE_SQL = f"""
+SELECT s.shard, s.recording_id, s.audio_path IN (SELECT path FROM media_files) AS present
+FROM shard_rows s WHERE {_COMMITTED} AND audio IS NULL AND audio_path IS NOT NULL
+"""
+
+BLOCKED_ROWS_SQL = f"""
+SELECT shard, recording_id, reason FROM (
+  SELECT s.shard, s.recording_id,
+         CASE WHEN s.audio_path IS NULL THEN 'no_path' WHEN m.path IS NULL THEN 'missing'
+              WHEN m.length = 0 THEN 'empty_media' END AS reason
+  FROM shard_rows s LEFT JOIN media_files m ON s.audio_path = m.path
+  WHERE {_COMMITTED} AND s.audio IS NULL)
+WHERE reason IS NOT NULL
+"""
+
+_STATUS_CTE = f"""
+st AS (
+  SELECT s.*, m.content,
+         CASE WHEN s.audio IS NOT NULL THEN 'already' WHEN s.audio_path IS NULL THEN 'no_path'
+              WHEN m.path IS NULL THEN 'missing' WHEN octet_length(m.content) = 0 THEN 'failed'
+              ELSE 'processed' END AS status
+  FROM shard_rows s LEFT JOIN media_files m ON s.audio_path = m.path WHERE {_COMMITTED})
+"""
+
+PROCESS_COUNTERS_SQL = f"WITH {_STATUS_CTE} SELECT shard, status, count(*) AS row_count FROM st GROUP BY shard, status"
+
+REWRITE_TOUCHED_SHARDS_SQL = f"""
+WITH {_STATUS_CTE}
+SELECT shard, recording_id,
+       CASE WHEN status = 'processed' THEN 'fLaC'::BLOB || content ELSE audio END AS audio,
+       CASE WHEN status = 'processed' THEN content ELSE audio_original END AS audio_original
+FROM st WHERE shard IN (SELECT shard FROM st WHERE status = 'processed')
+"""
