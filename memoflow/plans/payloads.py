@@ -111,3 +111,25 @@ SELECT shard, recording_id,
        CASE WHEN status = 'processed' THEN content ELSE audio_original END AS audio_original
 FROM st WHERE shard IN (SELECT shard FROM st WHERE status = 'processed')
 """
+
+
+def transcode_audio(spark: SparkSession, tables_dir: str, timeout_s: float = 300.0) -> DataFrame:
+    """Transcode each pending row's media to FLAC 16 kHz mono with the ffmpeg codec.
+
+    One row per pending row with a media file: shard, recording_id, status
+    ('processed' or 'failed'), error and the FLAC size in bytes.  Failures
+    and time-outs are isolated per row.  Nothing is written.
+    """
+    from pyspark.sql import functions as F
+
+    from memoflow.functions.payload import ffmpeg_flac_transform
+
+    t = Tables(spark, tables_dir)
+    res = enrich.payload_results(t.shard_rows(), t.media_files(), ffmpeg_flac_transform(timeout_s))
+    return res.select(
+        "shard",
+        "recording_id",
+        F.when(F.col("new_audio").isNotNull(), "processed").otherwise("failed").alias("status"),
+        "error",
+        F.length("new_audio").cast("bigint").alias("flac_bytes"),
+    )
