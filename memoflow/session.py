@@ -38,7 +38,11 @@ def local_session(cores: int = 8, shuffle_partitions: int = 8, app: str = "memof
         .config("spark.sql.shuffle.partitions", str(shuffle_partitions))
         .config("spark.driver.memory", "8g")
     )
-    for k, v in {**RECOMMENDED_CONF, **(extra or {})}.items():
+    local_only = {
+        # One machine lists folders faster than a listing job can start.
+        "spark.sql.sources.parallelPartitionDiscovery.threshold": "100000",
+    }
+    for k, v in {**RECOMMENDED_CONF, **local_only, **(extra or {})}.items():
         b = b.config(k, v)
     spark = b.getOrCreate()
     spark.sparkContext.setLogLevel("ERROR")

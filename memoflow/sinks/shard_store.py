@@ -77,8 +77,13 @@ class ShardStore:
         return rows
 
     def append(self, rows: DataFrame) -> None:
-        """Add new shards; each shard directory appears at job commit."""
-        self._writer(rows.select(*SHARD_COLUMNS)).mode("append").parquet(self.root)
+        """Add new shards; each shard directory appears at job commit.
+
+        Rows are hash-partitioned by shard first, so every shard is written
+        by one task as one file and shards are written in parallel.
+        """
+        out = rows.select(*SHARD_COLUMNS).repartition("shard").sortWithinPartitions("shard", "recording_id")
+        self._writer(out).mode("append").parquet(self.root)
 
     def replace(self, rows: DataFrame) -> None:
         """Replace exactly the shards present in ``rows`` (dynamic partition overwrite).
@@ -88,7 +93,12 @@ class ShardStore:
         shard is replaced, and a lost executor cannot re-read a half-replaced
         shard.  Shards absent from ``rows`` are left byte-identical.
         """
-        frozen = rows.select(*SHARD_COLUMNS).checkpoint(eager=True)
+        frozen = (
+            rows.select(*SHARD_COLUMNS)
+            .repartition("shard")
+            .sortWithinPartitions("shard", "recording_id")
+            .checkpoint(eager=True)
+        )
         (
             self._writer(frozen)
             .mode("overwrite")
