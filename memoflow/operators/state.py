@@ -43,7 +43,11 @@ def status_report(shards: DataFrame) -> DataFrame:
     A ready shard here also needs at least one processed row, so an empty
     shard is never reported ready.
     """
-    counts = shard_counts(shards)
+    return status_from_counts(shard_counts(shards))
+
+
+def status_from_counts(counts: DataFrame) -> DataFrame:
+    """:func:`status_report` from per-shard (shard, pending, processed) counts."""
     return counts.agg(
         F.count(F.lit(1)).cast("bigint").alias("total_shards"),
         F.count_if((F.col("pending") == 0) & (F.col("processed") > 0)).cast("bigint").alias("ready_shards"),

@@ -19,8 +19,10 @@ RECOMMENDED_CONF = {
     # Runtime re-planning: join strategy, partition coalescing, skew splits.
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
-    # Answer count(*) / count(col) per shard from Parquet footers.
+    # Answer count(*) / count(col) per shard from Parquet footers: aggregate
+    # pushdown needs the DataSource V2 Parquet reader.
     "spark.sql.parquet.aggregatePushdown": "true",
+    "spark.sql.sources.useV1SourceList": "avro,csv,json,kafka,orc,text",
     # Replace only the shard partitions a job writes.
     "spark.sql.sources.partitionOverwriteMode": "dynamic",
     # Small Arrow batches: rows carry audio payloads.

@@ -76,6 +76,26 @@ class ShardStore:
             rows = rows.join(self.retired().select("shard").distinct(), "shard", "left_anti")
         return rows
 
+    def shard_counts(self) -> DataFrame:
+        """Per committed, non-retired shard: pending and processed rows.
+
+        The aggregate sits directly on the scan (retired shards are removed
+        from the per-shard result afterwards), so with aggregate pushdown
+        the counts come from Parquet footers and no payload byte is read.
+        """
+        from memoflow.operators.state import shard_counts
+
+        counts = shard_counts(self.all_rows())
+        if fs.exists(self.spark, self.retired_path):
+            counts = counts.join(self.retired().select("shard").distinct(), "shard", "left_anti")
+        return counts
+
+    def status(self) -> DataFrame:
+        """One-line status of the store (see ``operators.state.status_report``)."""
+        from memoflow.operators.state import status_from_counts
+
+        return status_from_counts(self.shard_counts())
+
     def append(self, rows: DataFrame) -> None:
         """Add new shards; each shard directory appears at job commit.
 
