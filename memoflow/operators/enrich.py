@@ -145,10 +145,13 @@ def file_envelopes(media: DataFrame) -> DataFrame:
 
 def merge_transcript(shards: DataFrame, media: DataFrame) -> DataFrame:
     """Committed rows with the catalog transcription overridden by a non-empty embedded one."""
-    good = file_transcripts(media).where((F.col("status") == STATUS_OK) & (F.col("transcript") != "")).select(
+    rows = committed(shards).select(*ROW_KEY, "audio_path", "transcription")
+    # Decode only files some row points to; orphan files never reach Python.
+    wanted = media.join(rows.select(F.col("audio_path").alias("path")).distinct(), "path", "left_semi")
+    good = file_transcripts(wanted).where((F.col("status") == STATUS_OK) & (F.col("transcript") != "")).select(
         F.col("path").alias("audio_path"), F.col("transcript").alias("_t")
     )
-    rows = committed(shards).select(*ROW_KEY, "audio_path", "transcription").join(good, "audio_path", "left")
+    rows = rows.join(good, "audio_path", "left")
     replaced = F.col("_t").isNotNull()
     return rows.select(
         *ROW_KEY,

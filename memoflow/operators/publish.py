@@ -92,17 +92,27 @@ def _shard_of_file(file: Column) -> Column:
 
 
 def _multiset_equal(local: DataFrame, remote: DataFrame, keys: list[str]) -> DataFrame:
-    """Per shard present on both sides: whether the multisets of ``keys`` match."""
-    lc = local.groupBy("shard", *keys).agg(F.count(F.lit(1)).alias("_l"))
-    rc = remote.groupBy("shard", *keys).agg(F.count(F.lit(1)).alias("_r"))
-    cond = reduce(lambda a, b: a & b, [lc[k].eqNullSafe(rc[k]) for k in ["shard", *keys]])
-    both = lc.join(rc, cond, "full").select(
-        F.coalesce(lc["shard"], rc["shard"]).alias("shard"),
-        (F.coalesce(F.col("_l"), F.lit(0)) == F.coalesce(F.col("_r"), F.lit(0))).alias("_same"),
+    """Per shard on either side: has_local, has_remote, and whether the
+    multisets of ``keys`` match.
+
+    Both sides are tagged, unioned and hash-partitioned by shard once; the
+    per-(shard, keys) counts and the per-shard verdict then run without a
+    further shuffle.  Grouping treats null keys as equal, as the comparison
+    requires.
+    """
+    tagged = local.select("shard", *keys, F.lit(1).alias("_l"), F.lit(0).alias("_r")).unionByName(
+        remote.select("shard", *keys, F.lit(0).alias("_l"), F.lit(1).alias("_r"))
+    )
+    per_key = (
+        tagged.repartition("shard")
+        .groupBy("shard", *keys)
+        .agg(F.sum("_l").alias("_l"), F.sum("_r").alias("_r"))
+    )
+    return per_key.groupBy("shard").agg(
+        (F.sum("_l") > 0).alias("has_local"),
+        (F.sum("_r") > 0).alias("has_remote"),
+        F.bool_and(F.col("_l") == F.col("_r")).alias("unchanged"),
     )
-    verdict = both.groupBy("shard").agg(F.min(F.col("_same").cast("int")).alias("_all"))
-    present = remote.select("shard").distinct()
-    return verdict.join(present, "shard", "left_semi").select("shard", (F.col("_all") == 1).alias("unchanged"))
 
 
 def counterpart_rows(*published: DataFrame) -> DataFrame:
@@ -136,7 +146,7 @@ def unchanged_shards(shards: DataFrame, *published: DataFrame) -> DataFrame:
     remote = counterpart_rows(*published)
     keys = ["recording_id", "h_audio"]
     res = _multiset_equal(local.select("shard", *keys), remote.select("shard", *keys), keys)
-    return res.join(local.select("shard").distinct(), "shard", "left_semi")
+    return res.where(F.col("has_local") & F.col("has_remote")).select("shard", "unchanged")
 
 
 def publish_plan_forced(shards: DataFrame, published: DataFrame) -> DataFrame:
@@ -146,15 +156,15 @@ def publish_plan_forced(shards: DataFrame, published: DataFrame) -> DataFrame:
     multiset of (recording_id, audio bytes, original bytes).
     """
     ready = ready_rows(shards)
-    local = _local_hashes(ready)
-    remote = counterpart_rows(published)
     keys = ["recording_id", "h_audio", "h_original"]
-    same = _multiset_equal(local.select("shard", *keys), remote.join(ready.select("shard").distinct(), "shard", "left_semi"), keys)
+    local = _local_hashes(ready).select("shard", *keys)
+    remote = counterpart_rows(published).select("shard", *keys)
+    res = _multiset_equal(local, remote, keys).where(F.col("has_local"))
     counts = ready.groupBy("shard").agg(F.count(F.lit(1)).cast("bigint").alias("row_count"))
-    return counts.join(same, "shard", "left").select(
+    return counts.join(res, "shard", "left").select(
         "shard",
         "row_count",
-        F.when(F.coalesce(F.col("unchanged"), F.lit(False)), "unchanged").otherwise("publish").alias("action"),
+        F.when(F.col("has_remote") & F.col("unchanged"), "unchanged").otherwise("publish").alias("action"),
     )
 
 

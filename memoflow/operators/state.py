@@ -211,8 +211,5 @@ def detect_modified(projected_catalog: DataFrame, shards: DataFrame, *published:
             )
         ).alias("column"),
     )
-    return (
-        diffs.distinct()
-        .groupBy("recording_id")
-        .agg(F.array_sort(F.collect_list("column")).alias("changed_columns"))
-    )
+    # At most eight names per recording: the set is bounded whatever the number of copies.
+    return diffs.groupBy("recording_id").agg(F.array_sort(F.collect_set("column")).alias("changed_columns"))

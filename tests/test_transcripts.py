@@ -112,3 +112,27 @@ def test_transcripts_match_brute_force(spark, scale):
             assert got_env[row["path"]] == envelope
         else:
             assert row["path"] not in got_env
+
+
+@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
+def test_merge_transcript_matches_brute_force(spark, scale):
+    from memoflow.operators.enrich import merge_transcript
+
+    d = data_dir(scale)
+    shards = spark.read.parquet(os.path.join(d, "shard_rows.parquet"))
+    media = spark.read.parquet(os.path.join(d, "media_files.parquet"))
+    got = sorted(
+        (r["shard"], r["recording_id"], r["transcription"], r["replaced"]) for r in merge_transcript(shards, media).collect()
+    )
+    texts = {}
+    for row in pq.read_table(os.path.join(d, "media_files.parquet"), columns=["path", "content"]).to_pylist():
+        status, _, text = _brute_force(row["content"])
+        if status == "ok" and text:
+            texts[row["path"]] = text
+    want = []
+    for row in pq.read_table(os.path.join(d, "shard_rows.parquet"), columns=["shard", "recording_id", "audio_path", "transcription"]).to_pylist():
+        if row["shard"].endswith("_tmp"):
+            continue
+        t = texts.get(row["audio_path"])
+        want.append((row["shard"], row["recording_id"], t if t is not None else row["transcription"], t is not None))
+    assert got == sorted(want)
