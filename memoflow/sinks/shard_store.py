@@ -5,6 +5,12 @@ directory, readable on its own and written by Spark's commit protocol, so a
 half-written shard is never visible.  Staging copies (names ending in
 ``_tmp``) are never read as committed data.
 
+A store can adopt an existing shard table in place: rows of ``base`` (any
+DataFrame with the shard columns, for example a flat Parquet table with a
+``shard`` column) are part of the store until a shard of the same name is
+written under the root, which then shadows the base copy.  The base is only
+read, never modified.
+
 Shards published and released from the local store are *retired*: their
 names are appended to ``<root>/_retired`` (hidden from readers of the root
 because of the leading underscore) and the store stops returning them.  The
@@ -33,10 +39,17 @@ RETIRED_SCHEMA = T.StructType(
 class ShardStore:
     """Read, append, replace and retire shards under ``root``."""
 
-    def __init__(self, spark: SparkSession, root: str, rows_per_row_group: int | None = 1):
+    def __init__(
+        self,
+        spark: SparkSession,
+        root: str,
+        rows_per_row_group: int | None = 1,
+        base: DataFrame | None = None,
+    ):
         self.spark = spark
         self.root = root.rstrip("/")
         self.rows_per_row_group = rows_per_row_group
+        self.base = base.select(*SHARD_COLUMNS) if base is not None else None
 
     @property
     def retired_path(self) -> str:
@@ -48,10 +61,10 @@ class ShardStore:
             w = w.option("parquet.block.row.count.limit", str(self.rows_per_row_group))
         return w
 
-    def all_rows(self) -> DataFrame:
-        """Every stored row, staging copies and retired shards included."""
+    def written_rows(self) -> DataFrame | None:
+        """Rows of shards written under the root (None when there are none)."""
         if not fs.exists(self.spark, self.root):
-            return self.spark.createDataFrame([], SHARD_SCHEMA)
+            return None
         return (
             self.spark.read.schema(SHARD_SCHEMA)
             .option("basePath", self.root)
@@ -59,6 +72,16 @@ class ShardStore:
             .select(*SHARD_COLUMNS)
         )
 
+    def all_rows(self) -> DataFrame:
+        """Every stored row, staging copies and retired shards included."""
+        written = self.written_rows()
+        if self.base is None:
+            return written if written is not None else self.spark.createDataFrame([], SHARD_SCHEMA)
+        if written is None:
+            return self.base
+        shadowed = written.select("shard").distinct()
+        return written.unionByName(self.base.join(shadowed, "shard", "left_anti"))
+
     def retired(self) -> DataFrame:
         """Names of retired shards with the time they were retired."""
         if not fs.exists(self.spark, self.retired_path):

@@ -139,3 +139,19 @@ def test_publish_due_cases(spark):
     }
     forced = {r["target"]: r["due"] for r in publish_due(state, now, 0, force=True).collect()}
     assert all(forced.values())
+
+
+def test_store_adopts_base_table_and_shadows_rewritten_shards(spark, scratch):
+    seed = ShardStore(spark, f"{scratch}/seed")
+    jobs.detect_new_recordings(catalog(spark, range(1, 16)), seed, no_published(spark))
+    base = spark.read.parquet(f"{scratch}/seed")  # a plain table with a shard column
+    store = ShardStore(spark, f"{scratch}/adopted", base=base)
+    assert store.read().count() == 15
+    d = "/data/memos/Recordings/2023/"
+    res = jobs.process_pending_payloads(store, media(spark, [(d + "12.m4a", b"z")]))
+    assert res.touched_shards == 1
+    rows = {r["recording_id"]: r for r in store.read().collect()}
+    assert len(rows) == 15 and bytes(rows[12]["audio"]) == b"fLaCz"
+    assert base.where("audio IS NOT NULL").count() == 0  # the base is never modified
+    again = jobs.detect_new_recordings(catalog(spark, range(1, 18)), store, no_published(spark))
+    assert [r["shard"] for r in again.written.collect()] == ["shard_0003", "shard_0003"]
