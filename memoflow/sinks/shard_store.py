@@ -55,12 +55,21 @@ class ShardStore:
     def retired_path(self) -> str:
         return f"{self.root}/_retired"
 
-    def _writer(self, df: DataFrame):
+    def _writer(self, df: DataFrame, small_row_groups: bool = True):
         w = df.write.partitionBy("shard")
-        if self.rows_per_row_group:
+        if small_row_groups and self.rows_per_row_group:
             w = w.option("parquet.block.row.count.limit", str(self.rows_per_row_group))
         return w
 
+    def _by_shard(self, rows: DataFrame) -> DataFrame:
+        """Rows hash-partitioned by shard over all task slots, sorted by key.
+
+        The partition count is explicit so adaptive coalescing does not fold
+        many small shards into one writing task.
+        """
+        n = max(1, self.spark.sparkContext.defaultParallelism)
+        return rows.select(*SHARD_COLUMNS).repartition(n, "shard").sortWithinPartitions("shard", "recording_id")
+
     def written_rows(self) -> DataFrame | None:
         """Rows of shards written under the root (None when there are none)."""
         if not fs.exists(self.spark, self.root):
@@ -123,25 +132,26 @@ class ShardStore:
         """Add new shards; each shard directory appears at job commit.
 
         Rows are hash-partitioned by shard first, so every shard is written
-        by one task as one file and shards are written in parallel.
+        by one task as one file and shards are written in parallel.  New
+        shards hold no payload yet, so they keep Parquet's default row
+        groups; shards rewritten with payloads get small row groups (see
+        :meth:`replace`).
         """
-        out = rows.select(*SHARD_COLUMNS).repartition("shard").sortWithinPartitions("shard", "recording_id")
-        self._writer(out).mode("append").parquet(self.root)
+        self._writer(self._by_shard(rows), small_row_groups=False).mode("append").parquet(self.root)
 
     def replace(self, rows: DataFrame) -> None:
         """Replace exactly the shards present in ``rows`` (dynamic partition overwrite).
 
+        Replaced shards carry payloads and are written with small row groups
+        (one row each by default), so a reader can fetch one payload at a time
+        and an ``audio IS NULL`` filter skips every filled row by statistics.
+
         ``rows`` usually derives from this store, so it is checkpointed first:
         the new content is materialized in the checkpoint folder before any
         shard is replaced, and a lost executor cannot re-read a half-replaced
         shard.  Shards absent from ``rows`` are left byte-identical.
         """
-        frozen = (
-            rows.select(*SHARD_COLUMNS)
-            .repartition("shard")
-            .sortWithinPartitions("shard", "recording_id")
-            .checkpoint(eager=True)
-        )
+        frozen = self._by_shard(rows).checkpoint(eager=True)
         (
             self._writer(frozen)
             .mode("overwrite")
