@@ -78,3 +78,36 @@ def test_repair_legacy_files(spark, scratch):
     meta = pq.ParquetFile(os.path.join(f"{scratch}/pub", "data", "shard_0001.parquet")).schema_arrow.metadata
     features = json.loads(meta[b"huggingface"])["info"]["features"]
     assert features["audio"]["_type"] == "Audio" and features["audio_original"]["_type"] == "Audio"
+
+
+def test_log_files_and_media_and_file_health(spark, scratch):
+    from memoflow.sources.files import parquet_file_health, unreadable_count
+    from memoflow.sources.logs import parse_log, read_log_files
+    from memoflow.sources.media import media_listing, read_media
+
+    logs_dir = os.path.join(scratch, "logs", "host-a")
+    os.makedirs(logs_dir)
+    with open(os.path.join(logs_dir, "sync.log"), "w") as f:
+        f.write('{"time":"2025-01-01T00:00:00Z","level":"INFO","msg":"a"}\nplain\n\n{"time":"2025-01-01T00:00:01Z","msg":"b"}\n')
+    lines = read_log_files(spark, os.path.join(scratch, "logs"))
+    got = sorted((r["file"], r["line_no"], r["line"]) for r in lines.collect())
+    assert [g[:2] for g in got] == [("host-a/sync.log", i) for i in (1, 2, 3, 4)]
+    assert sorted(r["line_no"] for r in parse_log(lines).collect()) == [1, 4]
+
+    media_dir = os.path.join(scratch, "media", "sub dir")
+    os.makedirs(media_dir)
+    for name, data in (("a.m4a", b"abc"), ("b.m4a", b"")):
+        with open(os.path.join(media_dir, name), "wb") as f:
+            f.write(data)
+    m = read_media(spark, os.path.join(scratch, "media"), glob="*.m4a")
+    got = sorted((r["path"], r["length"]) for r in media_listing(m).collect())
+    # Spark's file scan skips the zero-length file.
+    assert got == [(os.path.join(media_dir, "a.m4a"), 3)]
+
+    ds = os.path.join(scratch, "ds")
+    spark.range(3).write.parquet(ds)
+    with open(os.path.join(ds, "broken.parquet"), "wb") as f:
+        f.write(b"not parquet")  # a deliberately corrupted file, made up for the test
+    health = parquet_file_health(spark, ds)
+    assert unreadable_count(health).first()["unreadable_files"] == 1
+    assert [r["path"].endswith("broken.parquet") for r in health.where("error IS NOT NULL").collect()] == [True]
