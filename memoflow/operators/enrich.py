@@ -158,3 +158,32 @@ def merge_transcript(shards: DataFrame, media: DataFrame) -> DataFrame:
         F.when(replaced, F.col("_t")).otherwise(F.col("transcription")).alias("transcription"),
         replaced.alias("replaced"),
     )
+
+
+def orphan_media_files(shards: DataFrame, media: DataFrame) -> DataFrame:
+    """Media files no committed shard row points to (path, length); content is never read."""
+    used = committed(shards).select(F.col("audio_path").alias("path")).where(F.col("path").isNotNull()).distinct()
+    return media.select("path", "length").join(used, "path", "left_anti")
+
+
+def _fold(path):
+    return F.lower(F.trim(path))
+
+
+def near_miss_media_paths(shards: DataFrame, media: DataFrame) -> DataFrame:
+    """Pending rows with no exact media file but one equal after case folding and trimming blanks.
+
+    Media paths are first grouped by their folded form (map-side), so each
+    pending row meets one candidate row per folded path: shard,
+    recording_id, audio_path, candidate (the smallest matching path) and
+    candidates (how many files fold to it).
+    """
+    files = media.select("path")
+    exact = files.select(F.col("path").alias("audio_path"), F.lit(True).alias("_exact"))
+    folded = files.groupBy(_fold(F.col("path")).alias("_key")).agg(
+        F.min("path").alias("candidate"), F.count(F.lit(1)).cast("bigint").alias("candidates")
+    )
+    pending = pending_rows(shards).join(exact, "audio_path", "left").where(F.col("_exact").isNull())
+    return pending.join(folded, _fold(F.col("audio_path")) == F.col("_key")).select(
+        "shard", "recording_id", "audio_path", "candidate", "candidates"
+    )

@@ -37,6 +37,18 @@ def ready_shards(shards: DataFrame) -> DataFrame:
     return shard_counts(shards).where(F.col("pending") == 0).select("shard")
 
 
+def ready_shards_by_antijoin(shards: DataFrame) -> DataFrame:
+    """Ready shards as committed names minus names holding a null payload.
+
+    Same result as :func:`ready_shards` (a shard name exists only with rows);
+    the anti-join form suits stores where null-payload rows are found by
+    row-group statistics alone.
+    """
+    rows = committed(shards)
+    blocked = rows.where(F.col("audio").isNull()).select("shard").distinct()
+    return rows.select("shard").distinct().join(blocked, "shard", "left_anti")
+
+
 def status_report(shards: DataFrame) -> DataFrame:
     """One row: total and ready shards, pending and processed rows.
 

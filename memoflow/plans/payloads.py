@@ -35,6 +35,18 @@ def process_counters(spark: SparkSession, tables_dir: str, transform: PayloadTra
     return enrich.process_counters(enrich.row_status(shards, media, results))
 
 
+def orphan_media_files(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Media files that no committed shard row points to, with their size."""
+    t = Tables(spark, tables_dir)
+    return enrich.orphan_media_files(t.shard_rows(), t.media_files())
+
+
+def near_miss_media_paths(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Pending rows whose media file exists only under a differently cased or padded path."""
+    t = Tables(spark, tables_dir)
+    return enrich.near_miss_media_paths(t.shard_rows(), t.media_files())
+
+
 def transcript_envelope(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The embedded transcript JSON envelope of each media file that has one."""
     return enrich.file_envelopes(Tables(spark, tables_dir).media_files())
@@ -133,3 +145,16 @@ def transcode_audio(spark: SparkSession, tables_dir: str, timeout_s: float = 300
         "error",
         F.length("new_audio").cast("bigint").alias("flac_bytes"),
     )
+
+ORPHAN_MEDIA_FILES_SQL = f"""
+SELECT path, length FROM media_files
+WHERE path NOT IN (SELECT audio_path FROM shard_rows WHERE {_COMMITTED} AND audio_path IS NOT NULL)
+"""
+
+NEAR_MISS_MEDIA_PATHS_SQL = f"""
+WITH folded AS (SELECT lower(trim(path)) AS k, min(path) AS candidate, count(*) AS candidates FROM media_files GROUP BY 1)
+SELECT s.shard, s.recording_id, s.audio_path, f.candidate, f.candidates
+FROM shard_rows s JOIN folded f ON lower(trim(s.audio_path)) = f.k
+WHERE {_COMMITTED} AND s.audio IS NULL AND s.audio_path IS NOT NULL
+  AND s.audio_path NOT IN (SELECT path FROM media_files)
+"""

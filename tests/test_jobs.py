@@ -155,3 +155,13 @@ def test_store_adopts_base_table_and_shadows_rewritten_shards(spark, scratch):
     assert base.where("audio IS NOT NULL").count() == 0  # the base is never modified
     again = jobs.detect_new_recordings(catalog(spark, range(1, 18)), store, no_published(spark))
     assert [r["shard"] for r in again.written.collect()] == ["shard_0003", "shard_0003"]
+
+
+@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
+def test_ready_by_antijoin_equals_ready(spark, scale):
+    from memoflow.operators.state import ready_shards, ready_shards_by_antijoin
+    from tests.conftest import data_dir
+
+    shards = spark.read.parquet(os.path.join(data_dir(scale), "shard_rows.parquet"))
+    a = sorted(r["shard"] for r in ready_shards(shards).collect())
+    assert a == sorted(r["shard"] for r in ready_shards_by_antijoin(shards).collect())
