@@ -95,19 +95,16 @@ def _multiset_equal(local: DataFrame, remote: DataFrame, keys: list[str]) -> Dat
     """Per shard on either side: has_local, has_remote, and whether the
     multisets of ``keys`` match.
 
-    Both sides are tagged, unioned and hash-partitioned by shard once; the
-    per-(shard, keys) counts and the per-shard verdict then run without a
-    further shuffle.  Grouping treats null keys as equal, as the comparison
-    requires.
+    Both sides are tagged and unioned; counts per (shard, keys) and then
+    the per-shard verdict are two aggregations, each pre-aggregated
+    map-side, so a shard with very many rows or repeated copies never
+    gathers its raw rows in one task.  Grouping treats null keys as equal,
+    as the comparison requires.
     """
     tagged = local.select("shard", *keys, F.lit(1).alias("_l"), F.lit(0).alias("_r")).unionByName(
         remote.select("shard", *keys, F.lit(0).alias("_l"), F.lit(1).alias("_r"))
     )
-    per_key = (
-        tagged.repartition("shard")
-        .groupBy("shard", *keys)
-        .agg(F.sum("_l").alias("_l"), F.sum("_r").alias("_r"))
-    )
+    per_key = tagged.groupBy("shard", *keys).agg(F.sum("_l").alias("_l"), F.sum("_r").alias("_r"))
     return per_key.groupBy("shard").agg(
         (F.sum("_l") > 0).alias("has_local"),
         (F.sum("_r") > 0).alias("has_remote"),

@@ -56,13 +56,16 @@ def plan_new_shards(
     """New catalog rows numbered into shards: (rows, first shard number, row count).
 
     ``local`` is the committed shard rows, ``published`` the published
-    dataset (``None`` when it cannot be read).  The known set is resolved
-    and checkpointed before the catalog is read; the new rows are
-    checkpointed once, so counting, ranking and writing see one snapshot.
+    dataset (``None`` when it cannot be read).  The file listings of the
+    known set are fixed when those frames are created, before the catalog
+    frame; the new rows are checkpointed once, so counting, ranking and
+    writing see one snapshot of the catalog.  Stores only grow (published
+    shards are retired, not deleted), so a recording published meanwhile is
+    at worst detected again, never lost.
     """
     check_required_columns(catalog)
     pubs = [published] if published is not None else []
-    known_set = known.known_ids(local, *pubs).checkpoint(eager=True)
+    known_set = known.known_ids(local, *pubs)
     start = detect.next_shard_number(local, *pubs, committed_only=True).first()["next_no"]
     new = (
         detect.new_rows(project_catalog(catalog, recordings_dir), known_set)

@@ -25,6 +25,10 @@ RECOMMENDED_CONF = {
     "spark.sql.sources.useV1SourceList": "avro,csv,json,kafka,orc,text",
     # Replace only the shard partitions a job writes.
     "spark.sql.sources.partitionOverwriteMode": "dynamic",
+    # Streaming dedup state lives in RocksDB on local disk, not the JVM heap.
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
     # Small Arrow batches: rows carry audio payloads.
     "spark.sql.execution.arrow.maxRecordsPerBatch": "256",
     "spark.sql.execution.arrow.pyspark.enabled": "true",
