@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from memoflow.operators import logs
-from memoflow.sources.logs import distinct_records, parse_log
+from memoflow.sources.logs import distinct_records, log_quarantine, parse_log
 from memoflow.sources.tables import Tables
 
 
@@ -14,6 +14,13 @@ def parse_daemon_log(spark: SparkSession, tables_dir: str) -> DataFrame:
     return parse_log(Tables(spark, tables_dir).log_lines())
 
 
+def parse_daemon_log_to(spark: SparkSession, tables_dir: str, quarantine_dir: str) -> DataFrame:
+    """:func:`parse_daemon_log`, also writing invalid lines (file, line_no, line) to ``quarantine_dir``."""
+    lines = Tables(spark, tables_dir).log_lines()
+    log_quarantine(lines).write.mode("append").parquet(quarantine_dir)
+    return parse_log(lines)
+
+
 def log_tail(spark: SparkSession, tables_dir: str, n: int = 50) -> DataFrame:
     """The ``n`` most recent log records."""
     rec = parse_log(Tables(spark, tables_dir).log_lines())

@@ -2,7 +2,8 @@
 
 Layout: ``<root>/shard=<name>/part-*.parquet``.  A shard is one partition
 directory, readable on its own and written by Spark's commit protocol, so a
-half-written shard is never visible.  Staging copies (names ending in
+half-written shard is never visible.  An unreadable shard file is skipped
+by readers (``ignoreCorruptFiles``) and listed by :meth:`ShardStore.unreadable`.  Staging copies (names ending in
 ``_tmp``) are never read as committed data.
 
 A store can adopt an existing shard table in place: rows of ``base`` (any
@@ -77,10 +78,17 @@ class ShardStore:
         return (
             self.spark.read.schema(SHARD_SCHEMA)
             .option("basePath", self.root)
+            .option("ignoreCorruptFiles", "true")
             .parquet(self.root)
             .select(*SHARD_COLUMNS)
         )
 
+    def unreadable(self) -> DataFrame:
+        """Shard files that readers skip as unreadable: path, length, error."""
+        from memoflow.sources.files import parquet_file_health
+
+        return parquet_file_health(self.spark, self.root).where(F.col("error").isNotNull())
+
     def all_rows(self) -> DataFrame:
         """Every stored row, staging copies and retired shards included."""
         written = self.written_rows()

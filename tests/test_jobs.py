@@ -165,3 +165,39 @@ def test_ready_by_antijoin_equals_ready(spark, scale):
     shards = spark.read.parquet(os.path.join(data_dir(scale), "shard_rows.parquet"))
     a = sorted(r["shard"] for r in ready_shards(shards).collect())
     assert a == sorted(r["shard"] for r in ready_shards_by_antijoin(shards).collect())
+
+
+def test_untouched_shards_stay_byte_identical(spark, scratch):
+    import hashlib
+
+    store = ShardStore(spark, f"{scratch}/shards")
+    jobs.detect_new_recordings(catalog(spark, range(1, 21)), store, no_published(spark))
+
+    def digest(shard):
+        folder = f"{scratch}/shards/shard={shard}"
+        return {n: hashlib.sha256(open(os.path.join(folder, n), "rb").read()).hexdigest() for n in sorted(os.listdir(folder))}
+
+    before = digest("shard_0002")
+    d = "/data/memos/Recordings/2023/"
+    res = jobs.process_pending_payloads(store, media(spark, [(d + "3.m4a", b"x")]))
+    assert res.touched_shards == 1
+    assert digest("shard_0002") == before
+
+
+def test_run_pass_twice_and_its_log(spark, scratch):
+    from memoflow.sources.logs import parse_log, read_log_files
+
+    store = ShardStore(spark, f"{scratch}/shards")
+    target = PublishedDataset(spark, f"{scratch}/published")
+    d = "/data/memos/Recordings/2023/"
+    m = media(spark, [(d + f"{i}.m4a", b"m" * i) for i in range(1, 13)])
+    logs_dir = f"{scratch}/log"
+    first = jobs.run_pass(catalog(spark, range(1, 13)), store, target, m, None, log_dir=logs_dir)
+    got = {o.phase: (o.ok, o.row_count) for o in first.outcomes}
+    assert got == {"detect": (True, 12), "process": (True, 12), "upload": (True, 12)}
+    second = jobs.run_pass(catalog(spark, range(1, 13)), store, target, m, None, log_dir=logs_dir)
+    assert {o.phase: o.row_count for o in second.outcomes} == {"detect": 0, "process": 0, "upload": 0}
+    records = parse_log(read_log_files(spark, logs_dir, glob="*")).collect()
+    msgs = sorted(r["msg"] for r in records)
+    assert msgs.count("starting daemon pass") == 2 and msgs.count("daemon pass completed") == 2
+    assert all(r["duration_ms"] is not None for r in records if r["msg"].endswith("phase completed"))
