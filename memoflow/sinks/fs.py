@@ -15,10 +15,3 @@ def exists(spark: SparkSession, path: str) -> bool:
     """Whether ``path`` exists on its file system."""
     p, fs = _path(spark, path)
     return bool(fs.exists(p))
-
-
-def remove_own(spark: SparkSession, path: str) -> None:
-    """Remove a folder this run created itself (scratch or staging output)."""
-    p, fs = _path(spark, path)
-    if fs.exists(p):
-        fs.delete(p, True)

@@ -7,7 +7,6 @@ import math
 import os
 
 import duckdb
-import pandas as pd
 
 TABLES = (
     "recordings", "shard_rows", "published_rows", "legacy_rows",

@@ -11,7 +11,6 @@ import pytest
 
 from memoflow.plans.jobs import repair_published
 from memoflow.sinks.published import PublishedDataset
-from memoflow.sources.catalog import MissingCatalogColumnsError
 from memoflow.sources.listing import listing_entries, listing_quarantine, resolve_listing
 from memoflow.sources.sqlite_catalog import read_sqlite_catalog
 
