@@ -117,9 +117,9 @@ def assign_passes(records: DataFrame) -> DataFrame:
         .rowsBetween(Window.unboundedPreceding, 0)
     )
     within = rec.withColumn("_in_day", F.max(F.when(is_start, F.col("time"))).over(w))
-    # One row per (host, day) with records; the window runs over days, not records.
-    day_last = rec.where(is_start).groupBy("host", "_day").agg(F.max("time").alias("_day_last"))
-    days = rec.select("host", "_day").distinct().join(day_last, ["host", "_day"], "left")
+    # One row per (host, day): the day's last start; the carry-over window
+    # then runs over days, not records.
+    days = within.groupBy("host", "_day").agg(F.max("_in_day").alias("_day_last"))
     prior = days.select(
         "host",
         "_day",
