@@ -93,7 +93,7 @@ def shard_sizes(spark: SparkSession, tables_dir: str, size: int = 10) -> DataFra
     )
 
 
-# DuckDB SQL stating what the detection reports return (test oracles).
+# DuckDB SQL stating what the detection reports return (used by the tests).
 COMMITTED_SQL = "NOT ends_with(shard, '_tmp')"
 
 KNOWN_IDS_SQL = f"""

@@ -62,7 +62,7 @@ def last_run(spark: SparkSession, tables_dir: str) -> DataFrame:
     return logs.last_run(_distinct(spark, tables_dir))
 
 
-# DuckDB SQL stating what the log reports return (test oracles).
+# DuckDB SQL stating what the log reports return (used by the tests).
 _RFC3339 = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}[Tt][0-9]{2}:[0-9]{2}:[0-9]{2}(\.[0-9]+)?([Zz]|[+-][0-9]{2}:[0-9]{2})$"
 
 

@@ -80,7 +80,7 @@ def rewrite_touched_shards(spark: SparkSession, tables_dir: str, transform: Payl
     return run.join(touched, "shard", "left_semi").select("shard", "recording_id", "audio", "audio_original")
 
 
-# DuckDB SQL stating what the payload reports return (test oracles).  The
+# DuckDB SQL stating what the payload reports return (used by the tests).  The
 # payload transform there is the check transform: 'fLaC' || content, failing
 # on empty content.
 _COMMITTED = "NOT ends_with(shard, '_tmp')"

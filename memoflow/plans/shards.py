@@ -70,7 +70,7 @@ def detect_modified(spark: SparkSession, tables_dir: str) -> DataFrame:
     return state.detect_modified(project_catalog(t.recordings()), t.shard_rows(), t.published_rows(), t.legacy_rows())
 
 
-# DuckDB SQL stating what the shard and dataset reports return (test oracles).
+# DuckDB SQL stating what the shard and dataset reports return (used by the tests).
 _COMMITTED = "NOT ends_with(shard, '_tmp')"
 
 SHARD_COUNTS_SQL = f"""

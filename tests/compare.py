@@ -66,4 +66,4 @@ def same_rows(got: list[dict], want: list[dict], columns: list[str]) -> tuple[bo
     gs, ws = set(g), set(w)
     only_g = [x for x in g if x not in ws][:5]
     only_w = [x for x in w if x not in gs][:5]
-    return False, f"{len(g)} vs {len(w)} rows; only spark: {only_g}; only oracle: {only_w}"
+    return False, f"{len(g)} vs {len(w)} rows; only spark: {only_g}; only sql: {only_w}"
