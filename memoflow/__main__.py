@@ -92,8 +92,11 @@ def main(argv: list[str] | None = None) -> int:
     target = PublishedDataset(spark, a.published) if hasattr(a, "published") else None
     listing = spark.read.parquet(a.listing) if getattr(a, "listing", None) else None
     if a.cmd == "detect":
-        published = None if a.offline or not target.reachable() else target.read()
-        res = jobs.detect_new_recordings(_catalog(spark, a.catalog), store, published)
+        online = not a.offline and target.reachable()
+        res = jobs.detect_new_recordings(
+            _catalog(spark, a.catalog), store, target.read() if online else None,
+            published_files=target.files() if online else None,
+        )
         print(f"mode={res.mode} new_rows={res.row_count} first_shard={res.first_shard}")
     elif a.cmd == "process":
         res = jobs.process_pending_payloads(store, read_media(spark, a.media))

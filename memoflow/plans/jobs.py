@@ -52,6 +52,7 @@ def plan_new_shards(
     published: DataFrame | None,
     shard_rows: int = DEFAULT_SHARD_ROWS,
     recordings_dir: str = DEFAULT_RECORDINGS_DIR,
+    published_files: DataFrame | None = None,
 ) -> tuple[DataFrame, int, int]:
     """New catalog rows numbered into shards: (rows, first shard number, row count).
 
@@ -61,12 +62,15 @@ def plan_new_shards(
     frame; the new rows are checkpointed once, so counting, ranking and
     writing see one snapshot of the catalog.  Stores only grow (published
     shards are retired, not deleted), so a recording published meanwhile is
-    at worst detected again, never lost.
+    at worst detected again, never lost.  ``published_files`` (one row per
+    published ``file``, e.g. ``PublishedDataset.files()``) lets numbering
+    use the file listing instead of every published row.
     """
     check_required_columns(catalog)
     pubs = [published] if published is not None else []
     known_set = known.known_ids(local, *pubs)
-    start = detect.next_shard_number(local, *pubs, committed_only=True).first()["next_no"]
+    names = [published_files] if (published is not None and published_files is not None) else pubs
+    start = detect.next_shard_number(local, *names, committed_only=True).first()["next_no"]
     new = (
         detect.new_rows(project_catalog(catalog, recordings_dir), known_set)
         .dropDuplicates(["recording_id"])
@@ -88,6 +92,7 @@ def detect_new_recordings(
     published: DataFrame | None,
     shard_rows: int = DEFAULT_SHARD_ROWS,
     recordings_dir: str = DEFAULT_RECORDINGS_DIR,
+    published_files: DataFrame | None = None,
 ) -> DetectResult:
     """Append catalog recordings not yet known as metadata-only shards.
 
@@ -98,7 +103,7 @@ def detect_new_recordings(
     shard number (see :func:`plan_new_shards`); each shard directory appears
     at job commit.  Returns the written rows read back.
     """
-    rows, start, n = plan_new_shards(catalog, store.read(), published, shard_rows, recordings_dir)
+    rows, start, n = plan_new_shards(catalog, store.read(), published, shard_rows, recordings_dir, published_files)
     mode = MODE_FULL if published is not None else MODE_LOCAL_ONLY
     if n:
         store.append(rows)
@@ -320,8 +325,9 @@ def run_pass(
         records.append(rec)
 
     def do_detect():
-        published = target.read() if target.reachable() else None
-        return detect_new_recordings(catalog, store, published).row_count
+        if not target.reachable():
+            return detect_new_recordings(catalog, store, None).row_count
+        return detect_new_recordings(catalog, store, target.read(), published_files=target.files()).row_count
 
     def do_process():
         return process_pending_payloads(store, media, transform).processed

@@ -122,6 +122,7 @@ def test_publish_footer_offline_and_retire(spark, scratch):
     features = json.loads(meta.schema_arrow.metadata[b"huggingface"])["info"]["features"]
     assert features["audio"]["_type"] == "Audio" and features["audio_original"]["_type"] == "Audio"
     assert meta.metadata.num_row_groups == 2
+    assert [r["file"] for r in target.files().collect()] == ["data/shard_0001.parquet"]
     assert store.read().count() == 0  # retired after the commit
     assert jobs.read_audit(spark, target).count() == 1
 
