@@ -68,13 +68,13 @@ def next_shard_number(spark: SparkSession, tables_dir: str) -> DataFrame:
     return detect.next_shard_number(t.shard_rows(), t.published_rows(), t.legacy_rows())
 
 
-def next_detect_shard(t: Tables, offline: bool = False) -> int:
+def _next_detect_shard(t: Tables, offline: bool = False) -> int:
     """First shard number a detect run uses (a single aggregate value)."""
     pubs = () if offline else (t.published_rows(), t.legacy_rows())
     return detect.next_shard_number(t.shard_rows(), *pubs, committed_only=True).first()["next_no"]
 
 
-def new_recordings(t: Tables, offline: bool = False) -> DataFrame:
+def _new_recordings(t: Tables, offline: bool = False) -> DataFrame:
     """Projected catalog rows that a detect run would write."""
     pubs = () if offline else (t.published_rows(), t.legacy_rows())
     known_set = known.known_ids(t.shard_rows(), *pubs)
@@ -84,8 +84,8 @@ def new_recordings(t: Tables, offline: bool = False) -> DataFrame:
 def shard_sizes(spark: SparkSession, tables_dir: str, size: int = 10) -> DataFrame:
     """Rows per shard that a detect run would write."""
     t = Tables(spark, tables_dir)
-    start = next_detect_shard(t)
-    rows = new_recordings(t).select("recording_id")
+    start = _next_detect_shard(t)
+    rows = _new_recordings(t).select("recording_id")
     return (
         sharding.assign_shards(rows, start=start, size=size)
         .groupBy("shard")
