@@ -18,7 +18,6 @@ from dataclasses import dataclass, field
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from memoflow.functions.names import parse_shard_number
 from memoflow.functions.payload import PayloadTransform, flac_tag_transform
 from memoflow.operators import detect, enrich, known, publish, sharding
 from memoflow.schema import (
@@ -101,14 +100,15 @@ def detect_new_recordings(
     as known (mode ``local-only``).  Rows are numbered in key order into
     shards of ``shard_rows`` continuing after the largest local or published
     shard number (see :func:`plan_new_shards`); each shard directory appears
-    at job commit.  Returns the written rows read back.
+    at job commit.  ``written`` is the frame that was appended: it derives
+    from the checkpointed new rows by a deterministic numbering, so it equals
+    the stored rows without listing and reading the new folders again.
     """
     rows, start, n = plan_new_shards(catalog, store.read(), published, shard_rows, recordings_dir, published_files)
     mode = MODE_FULL if published is not None else MODE_LOCAL_ONLY
     if n:
         store.append(rows)
-    written = store.read().where(parse_shard_number(F.concat(F.col("shard"), F.lit(".parquet"))) >= start)
-    return DetectResult(mode, start, n, written)
+    return DetectResult(mode, start, n, rows)
 
 
 @dataclass
