@@ -223,7 +223,7 @@ def publish_ready_shards(
         _write_audit(spark, target, counts, "publish")
     if force and plan is not None:
         unchanged = plan.where(F.col("action") == "unchanged").select("shard", "row_count")
-        if unchanged.limit(1).count():
+        if not unchanged.isEmpty():
             _write_audit(spark, target, unchanged, "unchanged")
     if not keep:
         store.retire(released)
