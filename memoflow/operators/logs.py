@@ -104,12 +104,13 @@ def assign_passes(records: DataFrame) -> DataFrame:
     """Records with ``started_at``: the latest pass start at or before them.
 
     An as-of join done in two levels so that no host's whole history sits in
-    one task: within (host, day) a window carries the last start forward;
-    records before the day's first start take the last start of earlier days
-    from a per-(host, day) table holding only start records.  Records before
-    a host's first pass get null.
+    one task: within each (host, hour) a window carries the last start
+    forward; records before the hour's first start take the last start of
+    earlier hours from a table with one row per (host, hour).  A host that
+    writes a third of all lines still spreads over its hours.  Records
+    before a host's first pass get null.
     """
-    rec = with_host(records).withColumn("_day", F.to_date(F.col("time")))
+    rec = with_host(records).withColumn("_day", F.date_trunc("hour", F.col("time")))
     is_start = F.col("msg") == PASS_START
     w = (
         Window.partitionBy("host", "_day")
@@ -117,8 +118,8 @@ def assign_passes(records: DataFrame) -> DataFrame:
         .rowsBetween(Window.unboundedPreceding, 0)
     )
     within = rec.withColumn("_in_day", F.max(F.when(is_start, F.col("time"))).over(w))
-    # One row per (host, day): the day's last start; the carry-over window
-    # then runs over days, not records.
+    # One row per (host, hour): the hour's last start; the carry-over window
+    # then runs over hours, not records.
     days = within.groupBy("host", "_day").agg(F.max("_in_day").alias("_day_last"))
     prior = days.select(
         "host",
