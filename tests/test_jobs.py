@@ -202,3 +202,14 @@ def test_run_pass_twice_and_its_log(spark, scratch):
     msgs = sorted(r["msg"] for r in records)
     assert msgs.count("starting daemon pass") == 2 and msgs.count("daemon pass completed") == 2
     assert all(r["duration_ms"] is not None for r in records if r["msg"].endswith("phase completed"))
+
+
+def test_run_pass_offline_keeps_shards(spark, scratch):
+    store = ShardStore(spark, f"{scratch}/shards")
+    target = PublishedDataset(spark, "unreachable-scheme://nowhere/dataset")
+    d = "/data/memos/Recordings/2023/"
+    m = media(spark, [(d + "1.m4a", b"a"), (d + "2.m4a", b"b")])
+    report = jobs.run_pass(catalog(spark, [1, 2]), store, target, m, None)
+    assert [(o.phase, o.ok, o.row_count) for o in report.outcomes] == [
+        ("detect", True, 2), ("process", True, 2), ("upload", True, 0)]
+    assert store.read().where("audio IS NOT NULL").count() == 2

@@ -110,3 +110,11 @@ def test_log_files_and_media_and_file_health(spark, scratch):
     health = parquet_file_health(spark, ds)
     assert unreadable_count(health).first()["unreadable_files"] == 1
     assert [r["path"].endswith("broken.parquet") for r in health.where("error IS NOT NULL").collect()] == [True]
+
+
+def test_writing_no_files_is_a_no_op(spark, scratch):
+    from memoflow.schema import PUBLISHED_SCHEMA
+
+    target = PublishedDataset(spark, f"{scratch}/empty")
+    target.write_files(spark.createDataFrame([], PUBLISHED_SCHEMA))
+    assert target.read().count() == 0
