@@ -16,6 +16,7 @@ from memoflow.sources.sqlite_catalog import read_sqlite_catalog
 
 
 def test_listing_rules(spark):
+    # Made-up listing pages for the test, including a cut-off and a non-array body.
     pages = spark.createDataFrame(
         [
             (1, json.dumps([{"type": "file", "path": "data/shard_0001.parquet"}, {"type": "directory", "path": "data/nested"},

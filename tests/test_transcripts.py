@@ -27,6 +27,7 @@ def env(obj) -> bytes:
     return json.dumps(obj).encode()
 
 
+# Made-up media byte strings for the test: junk, a marker and an envelope.
 @pytest.mark.parametrize(
     "content,expected",
     [
