@@ -154,14 +154,15 @@ class ShardStore:
         (one row each by default), so a reader can fetch one payload at a time
         and an ``audio IS NULL`` filter skips every filled row by statistics.
 
-        ``rows`` usually derives from this store, so it is checkpointed first:
-        the new content is materialized in the checkpoint folder before any
-        shard is replaced, and a lost executor cannot re-read a half-replaced
-        shard.  Shards absent from ``rows`` are left byte-identical.
+        ``rows`` may be read from this store: dynamic overwrite writes into a
+        staging folder and swaps each shard folder only at job commit, so the
+        old files stay readable for the whole job, including retried tasks.
+        ``rows`` must therefore be deterministic on recomputation (derive
+        payloads from checkpointed results, as the payload job does).
+        Shards absent from ``rows`` are left byte-identical.
         """
-        frozen = self._by_shard(rows).checkpoint(eager=True)
         (
-            self._writer(frozen)
+            self._writer(self._by_shard(rows))
             .mode("overwrite")
             .option("partitionOverwriteMode", "dynamic")
             .parquet(self.root)
