@@ -20,6 +20,11 @@ def ready_shards(spark: SparkSession, tables_dir: str) -> DataFrame:
     return state.ready_shards(Tables(spark, tables_dir).shard_rows())
 
 
+def ready_by_antijoin(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Ready shards computed as committed names minus names holding a null payload."""
+    return state.ready_shards_by_antijoin(Tables(spark, tables_dir).shard_rows())
+
+
 def status_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     """One-line status: total and ready shards, pending and processed rows."""
     return state.status_report(Tables(spark, tables_dir).shard_rows())
@@ -80,6 +85,11 @@ FROM shard_rows WHERE {_COMMITTED} GROUP BY shard
 
 READY_SHARDS_SQL = f"SELECT shard FROM shard_rows WHERE {_COMMITTED} GROUP BY shard HAVING count(*) = count(audio)"
 
+READY_BY_ANTIJOIN_SQL = f"""
+SELECT DISTINCT shard FROM shard_rows WHERE {_COMMITTED}
+  AND shard NOT IN (SELECT shard FROM shard_rows WHERE audio IS NULL)
+"""
+
 STATUS_REPORT_SQL = f"""
 SELECT count(*) AS total_shards,
        count(*) FILTER (WHERE pending = 0 AND processed > 0) AS ready_shards,
