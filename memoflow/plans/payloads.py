@@ -3,8 +3,9 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from memoflow.functions.payload import PayloadTransform, flac_tag_transform
+from memoflow.functions.payload import PayloadTransform, ffmpeg_flac_transform, flac_tag_transform
 from memoflow.operators import enrich
 from memoflow.operators.known import committed
 from memoflow.sources.tables import Tables
@@ -80,6 +81,24 @@ def rewrite_touched_shards(spark: SparkSession, tables_dir: str, transform: Payl
     return run.join(touched, "shard", "left_semi").select("shard", "recording_id", "audio", "audio_original")
 
 
+def transcode_audio(spark: SparkSession, tables_dir: str, timeout_s: float = 300.0) -> DataFrame:
+    """Transcode each pending row's media to FLAC 16 kHz mono with the ffmpeg codec.
+
+    One row per pending row with a media file: shard, recording_id, status
+    ('processed' or 'failed'), error and the FLAC size in bytes.  Failures
+    and time-outs are isolated per row.  Nothing is written.
+    """
+    t = Tables(spark, tables_dir)
+    res = enrich.payload_results(t.shard_rows(), t.media_files(), ffmpeg_flac_transform(timeout_s))
+    return res.select(
+        "shard",
+        "recording_id",
+        F.when(F.col("new_audio").isNotNull(), "processed").otherwise("failed").alias("status"),
+        "error",
+        F.length("new_audio").cast("bigint").alias("flac_bytes"),
+    )
+
+
 # DuckDB SQL stating what the payload reports return (used by the tests).  The
 # payload transform there is the check transform: 'fLaC' || content, failing
 # on empty content.
@@ -125,27 +144,6 @@ FROM st WHERE shard IN (SELECT shard FROM st WHERE status = 'processed')
 """
 
 
-def transcode_audio(spark: SparkSession, tables_dir: str, timeout_s: float = 300.0) -> DataFrame:
-    """Transcode each pending row's media to FLAC 16 kHz mono with the ffmpeg codec.
-
-    One row per pending row with a media file: shard, recording_id, status
-    ('processed' or 'failed'), error and the FLAC size in bytes.  Failures
-    and time-outs are isolated per row.  Nothing is written.
-    """
-    from pyspark.sql import functions as F
-
-    from memoflow.functions.payload import ffmpeg_flac_transform
-
-    t = Tables(spark, tables_dir)
-    res = enrich.payload_results(t.shard_rows(), t.media_files(), ffmpeg_flac_transform(timeout_s))
-    return res.select(
-        "shard",
-        "recording_id",
-        F.when(F.col("new_audio").isNotNull(), "processed").otherwise("failed").alias("status"),
-        "error",
-        F.length("new_audio").cast("bigint").alias("flac_bytes"),
-    )
-
 ORPHAN_MEDIA_FILES_SQL = f"""
 SELECT path, length FROM media_files
 WHERE path NOT IN (SELECT audio_path FROM shard_rows WHERE {_COMMITTED} AND audio_path IS NOT NULL)
