@@ -29,6 +29,8 @@ RECOMMENDED_CONF = {
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
+    # Checkpoint files of a job are removed once the job's frames are gone.
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # Small Arrow batches: rows carry audio payloads (a count and a byte cap).
     "spark.sql.execution.arrow.maxRecordsPerBatch": "256",
     "spark.sql.execution.arrow.maxBytesPerBatch": str(64 * 1024 * 1024),
