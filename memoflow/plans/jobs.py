@@ -107,7 +107,7 @@ def detect_new_recordings(
     rows, start, n = plan_new_shards(catalog, store.read(), published, shard_rows, recordings_dir, published_files)
     mode = MODE_FULL if published is not None else MODE_LOCAL_ONLY
     if n:
-        store.append(rows)
+        store.append(rows, shards=-(-n // shard_rows))
     return DetectResult(mode, start, n, rows)
 
 
@@ -145,7 +145,7 @@ def process_pending_payloads(
     n_touched = touched.count()
     if n_touched:
         rewrite = enrich.merge_results(shards.join(touched, "shard", "left_semi"), results)
-        store.replace(rewrite.select(*SHARD_COLUMNS))
+        store.replace(rewrite.select(*SHARD_COLUMNS), shards=n_touched)
     processed = status.where(F.col("status") == "processed").count()
     return ProcessResult(status, enrich.process_counters(status), processed, n_touched)
 

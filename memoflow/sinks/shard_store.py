@@ -62,13 +62,17 @@ class ShardStore:
             w = w.option("parquet.block.row.count.limit", str(self.rows_per_row_group))
         return w
 
-    def _by_shard(self, rows: DataFrame) -> DataFrame:
-        """Rows hash-partitioned by shard over all task slots, sorted by key.
+    def _by_shard(self, rows: DataFrame, shards: int | None = None) -> DataFrame:
+        """Rows hash-partitioned by shard over the task slots, sorted by key.
 
         The partition count is explicit so adaptive coalescing does not fold
-        many small shards into one writing task.
+        many small shards into one writing task; ``shards`` (the number of
+        shards written, when known) keeps small writes from starting idle
+        tasks.
         """
         n = max(1, self.spark.sparkContext.defaultParallelism)
+        if shards is not None:
+            n = max(1, min(n, shards))
         return rows.select(*SHARD_COLUMNS).repartition(n, "shard").sortWithinPartitions("shard", "recording_id")
 
     def written_rows(self) -> DataFrame | None:
@@ -136,7 +140,7 @@ class ShardStore:
 
         return status_from_counts(self.shard_counts())
 
-    def append(self, rows: DataFrame) -> None:
+    def append(self, rows: DataFrame, shards: int | None = None) -> None:
         """Add new shards; each shard directory appears at job commit.
 
         Rows are hash-partitioned by shard first, so every shard is written
@@ -145,9 +149,9 @@ class ShardStore:
         groups; shards rewritten with payloads get small row groups (see
         :meth:`replace`).
         """
-        self._writer(self._by_shard(rows), small_row_groups=False).mode("append").parquet(self.root)
+        self._writer(self._by_shard(rows, shards), small_row_groups=False).mode("append").parquet(self.root)
 
-    def replace(self, rows: DataFrame) -> None:
+    def replace(self, rows: DataFrame, shards: int | None = None) -> None:
         """Replace exactly the shards present in ``rows`` (dynamic partition overwrite).
 
         Replaced shards carry payloads and are written with small row groups
@@ -162,7 +166,7 @@ class ShardStore:
         Shards absent from ``rows`` are left byte-identical.
         """
         (
-            self._writer(self._by_shard(rows))
+            self._writer(self._by_shard(rows, shards))
             .mode("overwrite")
             .option("partitionOverwriteMode", "dynamic")
             .parquet(self.root)
