@@ -8,6 +8,7 @@ is shuffled to compare shards.
 
 from __future__ import annotations
 
+import logging
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame
@@ -19,6 +20,8 @@ from memoflow.operators.known import committed, published_ids
 from memoflow.operators.state import ready_shards
 from memoflow.schema import AUDIO_STRUCT, METADATA_COLUMNS, PUBLISHED_DATA_DIR
 
+_log = logging.getLogger(__name__)
+
 
 def audio_struct(bytes_col: Column, path: Column) -> Column:
     """A non-null ``struct<bytes, path>`` even when ``bytes`` is null."""
@@ -37,12 +40,13 @@ def export_projection(rows: DataFrame) -> DataFrame:
     )
 
 
-def legacy_upgrade(df: DataFrame, warn=print) -> DataFrame:
+def legacy_upgrade(df: DataFrame, warn=None) -> DataFrame:
     """Both payload columns as ``struct<bytes, path>``.
 
     Plain binary becomes a struct with an empty path; a struct passes
     unchanged; any other type is left alone with a warning.
     """
+    warn = warn or _log.warning
     out = df
     for name in ("audio", "audio_original"):
         if name not in df.columns:

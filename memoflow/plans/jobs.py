@@ -236,7 +236,7 @@ def publish_ready_shards(
 def repair_published(
     files: DataFrame,
     target: PublishedDataset,
-    warn=print,
+    warn=None,
 ) -> DataFrame:
     """Rewrite published files with struct payloads and audio feature metadata.
 

@@ -119,3 +119,14 @@ def test_writing_no_files_is_a_no_op(spark, scratch):
     target = PublishedDataset(spark, f"{scratch}/empty")
     target.write_files(spark.createDataFrame([], PUBLISHED_SCHEMA))
     assert target.read().count() == 0
+
+
+def test_upgrade_leaves_other_types_with_a_warning(spark):
+    from memoflow.operators.publish import legacy_upgrade
+
+    df = spark.createDataFrame([("f", 1, "text", bytearray(b"o"))], "file string, recording_id long, audio string, audio_original binary")
+    seen = []
+    out = legacy_upgrade(df, warn=seen.append)
+    assert out.schema["audio"].dataType.simpleString() == "string"
+    assert out.schema["audio_original"].dataType.simpleString() == "struct<bytes:binary,path:string>"
+    assert len(seen) == 1 and "audio" in seen[0]
