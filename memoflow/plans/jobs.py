@@ -227,10 +227,9 @@ def publish_ready_shards(
             _write_audit(spark, target, unchanged, "unchanged")
     if not keep:
         store.retire(released)
-    published = target.read().join(
-        rows.select("file").distinct(), "file", "left_semi"
-    )
-    return PublishResult(False, published, plan, n_rows)
+    # The checkpointed rows are exactly what the files hold; returning them
+    # avoids scanning the whole published dataset to find this run's files.
+    return PublishResult(False, rows, plan, n_rows)
 
 
 def repair_published(
