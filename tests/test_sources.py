@@ -130,3 +130,42 @@ def test_upgrade_leaves_other_types_with_a_warning(spark):
     assert out.schema["audio"].dataType.simpleString() == "string"
     assert out.schema["audio_original"].dataType.simpleString() == "struct<bytes:binary,path:string>"
     assert len(seen) == 1 and "audio" in seen[0]
+
+
+def test_unreadable_files_are_skipped_and_reported(spark, scratch):
+    from memoflow.schema import SHARD_COLUMNS
+    from memoflow.sinks.shard_store import ShardStore
+
+    base = spark.read.parquet(os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01", "shard_rows.parquet"))
+    store = ShardStore(spark, f"{scratch}/shards")
+    store.append(base.where("shard IN ('shard_0001', 'shard_0002')").select(*SHARD_COLUMNS))
+    bad_dir = os.path.join(scratch, "shards", "shard=shard_0003")
+    os.makedirs(bad_dir)
+    with open(os.path.join(bad_dir, "part-0.parquet"), "wb") as f:
+        f.write(b"PAR1 truncated")  # a deliberately corrupted file, made up for the test
+    assert store.read().select("shard").distinct().count() == 2
+    assert [r["path"].endswith("part-0.parquet") for r in store.unreadable().collect()] == [True]
+
+    target = PublishedDataset(spark, f"{scratch}/pub")
+    rows = spark.createDataFrame(
+        [("data/shard_0001.parquet", 1), ("data/shard_0001.parquet", None), ("data/shard_0002.parquet", 1)],
+        "file string, recording_id long",
+    )
+    target.write_files(rows)
+    with open(os.path.join(scratch, "pub", "data", "shard_0009.parquet"), "wb") as f:
+        f.write(b"garbage")  # a deliberately corrupted file, made up for the test
+    assert sorted(r["recording_id"] for r in target.ids().collect()) == [1]
+    assert target.unreadable().count() == 1
+    assert sorted(r["file"] for r in target.files().collect()) == [
+        "data/shard_0001.parquet", "data/shard_0002.parquet", "data/shard_0009.parquet"]
+
+
+def test_log_quarantine_is_written(spark, scratch):
+    from memoflow.plans.logs import parse_daemon_log_to
+
+    q = os.path.join(scratch, "quarantine")
+    records = parse_daemon_log_to(spark, os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01"), q)
+    bad = spark.read.parquet(q)
+    total = spark.read.parquet(os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01", "log_lines.parquet")).count()
+    assert records.count() + bad.count() == total and bad.count() > 0
+    assert bad.columns == ["file", "line_no", "line"]
