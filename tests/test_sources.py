@@ -8,6 +8,8 @@ import sqlite3
 
 import pyarrow.parquet as pq
 import pytest
+from hypothesis import HealthCheck, given, settings
+from hypothesis import strategies as st
 
 from memoflow.plans.jobs import repair_published
 from memoflow.sinks.published import PublishedDataset
@@ -169,3 +171,40 @@ def test_log_quarantine_is_written(spark, scratch):
     total = spark.read.parquet(os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01", "log_lines.parquet")).count()
     assert records.count() + bad.count() == total and bad.count() > 0
     assert bad.columns == ["file", "line_no", "line"]
+
+
+_TYPES = st.sampled_from([None, "", "file", "File", "directory", "dir"])
+_NAMES = st.sampled_from(["", "shard_0001.parquet", "data/shard_0002.parquet", "x/y/shard_0003.parquet",
+                          "README.md", "data/a.parquet.lock", "data/nested", "ü space.parquet"])
+
+
+def _brute_listing(pages):
+    out = set()
+    for body in pages:
+        for e in body:
+            t = e.get("type")
+            if t not in (None, "", "file"):
+                continue
+            p = e.get("path") or e.get("rfilename") or None
+            if not p or not p.endswith(".parquet"):
+                continue
+            out.add((p.rsplit("/", 1)[-1], p if "/" in p else "data/" + p))
+    return out
+
+
+@settings(max_examples=10, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
+@given(
+    pages=st.lists(
+        st.lists(
+            st.fixed_dictionaries({}, optional={"type": _TYPES, "path": _NAMES, "rfilename": _NAMES}),
+            max_size=6,
+        ),
+        min_size=1,
+        max_size=4,
+    )
+)
+def test_listing_matches_brute_force(spark, pages):
+    # Made-up listing pages for the test.
+    df = spark.createDataFrame([(i, json.dumps(p)) for i, p in enumerate(pages)], "page_id long, body string")
+    got = {(r["name"], r["resolved"]) for r in resolve_listing(listing_entries(df)).collect()}
+    assert got == _brute_listing(pages)
