@@ -213,3 +213,19 @@ def test_run_pass_offline_keeps_shards(spark, scratch):
     assert [(o.phase, o.ok, o.row_count) for o in report.outcomes] == [
         ("detect", True, 2), ("process", True, 2), ("upload", True, 0)]
     assert store.read().where("audio IS NOT NULL").count() == 2
+
+
+def test_detect_with_mixed_case_and_extra_catalog_columns(spark, scratch):
+    cat = spark.createDataFrame(
+        [(1, 10.0, "a.m4a", "x", 99), (2, None, None, None, 98)],
+        "z_pk long, zDate double, Zpath string, zcustomlabel string, ZEXTRA int",
+    )
+    store = ShardStore(spark, f"{scratch}/shards")
+    res = jobs.detect_new_recordings(cat, store, no_published(spark))
+    rows = {r["recording_id"]: r for r in res.written.collect()}
+    assert rows[1]["audio_path"] == "/data/memos/Recordings/a.m4a" and rows[1]["title"] == "x"
+    assert rows[2]["audio_path"] is None and rows[2]["created_at"] is None
+    assert rows[1]["created_at"] == "2001-01-01T00:00:10Z"
+    bad = cat.drop("Zpath")
+    with pytest.raises(ValueError, match="ZPATH"):
+        jobs.detect_new_recordings(bad, store, no_published(spark))
