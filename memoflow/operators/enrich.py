@@ -187,3 +187,24 @@ def near_miss_media_paths(shards: DataFrame, media: DataFrame) -> DataFrame:
     return pending.join(folded, _fold(F.col("audio_path")) == F.col("_key")).select(
         "shard", "recording_id", "audio_path", "candidate", "candidates"
     )
+
+
+def shard_progress(shards: DataFrame, media: DataFrame) -> DataFrame:
+    """Per committed shard: rows, processed, fillable now and blocked rows.
+
+    ``fillable`` rows have no payload yet and a non-empty media file at their
+    path; ``blocked`` rows have no path, no file, or an empty file, so the
+    shard can never become ready until they are fixed.  One join with the
+    media listing (no content) and one aggregation.
+    """
+    listing = media.select(F.col("path").alias("audio_path"), F.col("length").alias("_len"))
+    rows = committed(shards).select("shard", "audio_path", F.col("audio").isNotNull().alias("_done"))
+    joined = rows.join(listing, "audio_path", "left")
+    pending = ~F.col("_done")
+    fillable = pending & F.col("_len").isNotNull() & (F.col("_len") > 0)
+    return joined.groupBy("shard").agg(
+        F.count(F.lit(1)).cast("bigint").alias("rows"),
+        F.count_if(F.col("_done")).cast("bigint").alias("processed"),
+        F.count_if(fillable).cast("bigint").alias("fillable"),
+        F.count_if(pending & ~fillable).cast("bigint").alias("blocked"),
+    )

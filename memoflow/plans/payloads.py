@@ -48,6 +48,12 @@ def near_miss_media_paths(spark: SparkSession, tables_dir: str) -> DataFrame:
     return enrich.near_miss_media_paths(t.shard_rows(), t.media_files())
 
 
+def shard_progress(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per committed shard: rows, processed, fillable now, and blocked for good."""
+    t = Tables(spark, tables_dir)
+    return enrich.shard_progress(t.shard_rows(), t.media_files())
+
+
 def transcript_envelope(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The embedded transcript JSON envelope of each media file that has one."""
     return enrich.file_envelopes(Tables(spark, tables_dir).media_files())
@@ -156,3 +162,12 @@ FROM shard_rows s JOIN folded f ON lower(trim(s.audio_path)) = f.k
 WHERE {_COMMITTED} AND s.audio IS NULL AND s.audio_path IS NOT NULL
   AND s.audio_path NOT IN (SELECT path FROM media_files)
 """
+
+SHARD_PROGRESS_SQL = f"""
+SELECT s.shard, count(*) AS rows, count(s.audio) AS processed,
+       count(*) FILTER (WHERE s.audio IS NULL AND m.length > 0) AS fillable,
+       count(*) FILTER (WHERE s.audio IS NULL AND (m.length IS NULL OR m.length = 0)) AS blocked
+FROM shard_rows s LEFT JOIN media_files m ON s.audio_path = m.path
+WHERE {_COMMITTED}
+GROUP BY s.shard
+"""
