@@ -44,7 +44,7 @@ def encode_texts(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataF
     """Token ids of every document, checked by decoding them: (doc_id, n_tokens, ids, text)."""
     ranks = vocabulary("byte_bpe_multi_50k.tiktoken")
     decoded = byte_bpe.decode(byte_bpe.encode(docs, ranks), ranks)
-    return decoded.select(F.col("id").alias("doc_id"), F.size("ids").cast("long").alias("n_tokens"), "ids", F.decode("data", F.lit("UTF-8")).alias("text"))
+    return decoded.select(F.col("id").alias("doc_id"), F.size("ids").cast("long").alias("n_tokens"), "ids", F.col("data").cast("string").alias("text"))
 
 
 STAGES = [
