@@ -52,6 +52,7 @@ def plan_new_shards(
     shard_rows: int = DEFAULT_SHARD_ROWS,
     recordings_dir: str = DEFAULT_RECORDINGS_DIR,
     published_files: DataFrame | None = None,
+    used_names: DataFrame | None = None,
 ) -> tuple[DataFrame, int, int]:
     """New catalog rows numbered into shards: (rows, first shard number, row count).
 
@@ -63,13 +64,15 @@ def plan_new_shards(
     shards are retired, not deleted), so a recording published meanwhile is
     at worst detected again, never lost.  ``published_files`` (one row per
     published ``file``, e.g. ``PublishedDataset.files()``) lets numbering
-    use the file listing instead of every published row.
+    use the file listing instead of every published row.  ``used_names`` holds
+    every shard name the local store ever used, released shards included, so
+    that no new row goes into a shard that readers no longer return.
     """
     check_required_columns(catalog)
     pubs = [published] if published is not None else []
     known_set = known.known_ids(local, *pubs)
     names = [published_files] if (published is not None and published_files is not None) else pubs
-    start = detect.next_shard_number(local, *names, committed_only=True).first()["next_no"]
+    start = detect.next_shard_number(local if used_names is None else used_names, *names, committed_only=True).first()["next_no"]
     new = (
         detect.new_rows(project_catalog(catalog, recordings_dir), known_set)
         .dropDuplicates(["recording_id"])
@@ -104,7 +107,9 @@ def detect_new_recordings(
     from the checkpointed new rows by a deterministic numbering, so it equals
     the stored rows without listing and reading the new folders again.
     """
-    rows, start, n = plan_new_shards(catalog, store.read(), published, shard_rows, recordings_dir, published_files)
+    rows, start, n = plan_new_shards(
+        catalog, store.read(), published, shard_rows, recordings_dir, published_files, store.all_rows().select("shard")
+    )
     mode = MODE_FULL if published is not None else MODE_LOCAL_ONLY
     if n:
         store.append(rows, shards=-(-n // shard_rows))
@@ -119,6 +124,7 @@ class ProcessResult:
     counters: DataFrame
     processed: int
     touched_shards: int
+    damaged: DataFrame
 
 
 def process_pending_payloads(
@@ -135,8 +141,13 @@ def process_pending_payloads(
     replaced whole by dynamic partition overwrite.  A failing row keeps its
     null payload; re-running completes the rest and leaves filled rows alone.
     ``only_shards`` (a frame of shard names) limits the run to those shards.
+    A shard with a damaged file is left as it is and listed in ``damaged``.
     """
     shards = store.read()
+    if only_shards is not None:
+        shards = shards.join(only_shards.select("shard").distinct(), "shard", "left_semi")
+    damaged = store.damaged(shards.where(F.col("audio").isNull())).checkpoint(eager=True)
+    shards = store.read_intact(damaged)
     if only_shards is not None:
         shards = shards.join(only_shards.select("shard").distinct(), "shard", "left_semi")
     results = enrich.payload_results(shards, media, transform).checkpoint(eager=True)
@@ -147,7 +158,7 @@ def process_pending_payloads(
         rewrite = enrich.merge_results(shards.join(touched, "shard", "left_semi"), results)
         store.replace(rewrite.select(*SHARD_COLUMNS), shards=n_touched)
     processed = status.where(F.col("status") == "processed").count()
-    return ProcessResult(status, enrich.process_counters(status), processed, n_touched)
+    return ProcessResult(status, enrich.process_counters(status), processed, n_touched, damaged)
 
 
 @dataclass
@@ -158,7 +169,7 @@ class PublishResult:
     published_shards: DataFrame | None = None
     plan: DataFrame | None = None
     row_count: int = 0
-    audit: DataFrame | None = None
+    damaged: DataFrame | None = None
 
 
 def _audit_path(target: PublishedDataset) -> str:
@@ -190,16 +201,19 @@ def publish_ready_shards(
     """Publish ready shards in published form, in one commit.
 
     Normal mode publishes ready shards whose file name the remote listing
-    lacks (all ready shards when no listing is available).  ``force``
+    lacks (without a listing, the target's own files are listed).  ``force``
     publishes every ready shard except those whose published file already
     holds identical rows.  After the commit, an audit record is appended and,
     unless ``keep``, the published shards are retired from the local store.
-    An unreachable target publishes nothing and keeps every shard.
+    An unreachable target publishes nothing and keeps every shard.  A shard
+    with a damaged file is neither published nor released, but listed in
+    ``damaged``.
     """
     spark = store.spark
     if not target.reachable():
         return PublishResult(offline=True)
-    shards = store.read()
+    damaged = store.damaged(publish.ready_shards(store.read())).checkpoint(eager=True)
+    shards = store.read_intact(damaged)
     if force:
         plan = publish.publish_plan_forced(shards, target.read()).checkpoint(eager=True)
         selected = plan.where(F.col("action") == "publish").select("shard")
@@ -208,7 +222,7 @@ def publish_ready_shards(
         if listing_pages is not None:
             selected = publish.missing_remote_by_name(shards, remote_names(listing_pages))
         else:
-            selected = publish.ready_shards(shards)
+            selected = publish.missing_remote_by_name(shards, target.names())
         selected = selected.checkpoint(eager=True)
         plan = None
         released = selected
@@ -229,7 +243,7 @@ def publish_ready_shards(
         store.retire(released)
     # The checkpointed rows are exactly what the files hold; returning them
     # avoids scanning the whole published dataset to find this run's files.
-    return PublishResult(False, rows, plan, n_rows)
+    return PublishResult(False, rows, plan, n_rows, damaged)
 
 
 def repair_published(
@@ -296,16 +310,21 @@ def run_pass(
     transform: PayloadTransform = flac_tag_transform,
     keep: bool = False,
     log_dir: str | None = None,
+    shard_rows: int = DEFAULT_SHARD_ROWS,
+    recordings_dir: str = DEFAULT_RECORDINGS_DIR,
+    force: bool = False,
 ) -> PassReport:
     """One daemon pass: detect, process, publish; a failing phase does not stop the others.
 
     The pass log (JSON lines in the daemon log format) is appended to
     ``log_dir`` when given: pass start, one record per phase with its
-    duration, and the pass end with the first error.
+    duration, and the pass end with the first error.  Each record is written
+    when it happens, so a pass that dies leaves its log.  If the published
+    dataset can't be read, detection goes by the local shards alone.
     """
     spark = store.spark
     report = PassReport()
-    records = [{"time": _now_rfc3339(), "level": "INFO", "msg": "starting daemon pass"}]
+    _log_records(spark, log_dir, [{"time": _now_rfc3339(), "level": "INFO", "msg": "starting daemon pass"}])
 
     def phase(name, fn):
         t0 = time.monotonic()
@@ -321,18 +340,22 @@ def run_pass(
                "msg": f"{name} phase {'completed' if ok else 'failed'}", "phase": name, "duration_ms": ms}
         if err:
             rec["error"] = err
-        records.append(rec)
+        _log_records(spark, log_dir, [rec])
 
     def do_detect():
-        if not target.reachable():
-            return detect_new_recordings(catalog, store, None).row_count
-        return detect_new_recordings(catalog, store, target.read(), published_files=target.files()).row_count
+        published, files = None, None
+        if target.reachable():
+            try:
+                published, files = target.ids().checkpoint(eager=True), target.files()
+            except Exception:
+                traceback.print_exc()
+        return detect_new_recordings(catalog, store, published, shard_rows, recordings_dir, files).row_count
 
     def do_process():
         return process_pending_payloads(store, media, transform).processed
 
     def do_publish():
-        return publish_ready_shards(store, target, listing_pages, keep=keep).row_count
+        return publish_ready_shards(store, target, listing_pages, keep=keep, force=force).row_count
 
     phase("detect", do_detect)
     phase("process", do_process)
@@ -340,6 +363,5 @@ def run_pass(
     end = {"time": _now_rfc3339(), "level": "INFO", "msg": "daemon pass completed"}
     if report.first_error:
         end.update(level="ERROR", msg="daemon pass completed with errors", error=report.first_error)
-    records.append(end)
-    _log_records(spark, log_dir, records)
+    _log_records(spark, log_dir, [end])
     return report

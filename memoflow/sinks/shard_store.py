@@ -3,8 +3,11 @@
 Layout: ``<root>/shard=<name>/part-*.parquet``.  A shard is one partition
 directory, readable on its own and written by Spark's commit protocol, so a
 half-written shard is never visible.  An unreadable shard file is skipped
-by readers (``ignoreCorruptFiles``) and listed by :meth:`ShardStore.unreadable`.  Staging copies (names ending in
-``_tmp``) are never read as committed data.
+only when known ids are collected (``ignoreCorruptFiles``) and listed by
+:meth:`ShardStore.unreadable`.  Jobs that rewrite or publish rows read through
+:meth:`ShardStore.read_intact`: damaged shards are left out whole, and an error
+in any other shard stops the job, so no row is ever lost on the way.  Staging
+copies (names ending in ``_tmp``) are never read as committed data.
 
 A store can adopt an existing shard table in place: rows of ``base`` (any
 DataFrame with the shard columns, for example a flat Parquet table with a
@@ -75,14 +78,14 @@ class ShardStore:
             n = max(1, min(n, shards))
         return rows.select(*SHARD_COLUMNS).repartition(n, "shard").sortWithinPartitions("shard", "recording_id")
 
-    def written_rows(self) -> DataFrame | None:
+    def written_rows(self, skip_unreadable: bool = True) -> DataFrame | None:
         """Rows of shards written under the root (None when there are none)."""
         if not fs.exists(self.spark, self.root):
             return None
         return (
             self.spark.read.schema(SHARD_SCHEMA)
             .option("basePath", self.root)
-            .option("ignoreCorruptFiles", "true")
+            .option("ignoreCorruptFiles", str(skip_unreadable).lower())
             .parquet(self.root)
             .select(*SHARD_COLUMNS)
         )
@@ -93,14 +96,30 @@ class ShardStore:
 
         return parquet_file_health(self.spark, self.root).where(F.col("error").isNotNull())
 
-    def all_rows(self) -> DataFrame:
+    def damaged(self, shards: DataFrame) -> DataFrame:
+        """Which of the named shards have a file that can't be read completely: shard, path, error."""
+        from memoflow.sources.files import file_health, parquet_files
+
+        if not fs.exists(self.spark, self.root):
+            return self.spark.createDataFrame([], "shard string, path string, error string")
+        shard = F.url_decode(F.regexp_extract("path", r"/shard=([^/]+)/", 1))
+        files = parquet_files(self.spark, self.root).withColumn("shard", shard)
+        health = file_health(files.join(shards.select("shard").distinct(), "shard", "left_semi"), whole=True)
+        return health.where(F.col("error").isNotNull()).select(shard.alias("shard"), "path", "error")
+
+    def read_intact(self, damaged: DataFrame) -> DataFrame:
+        """Rows of committed shards without the damaged ones; any other read error is raised."""
+        names = [row["shard"] for row in damaged.select("shard").distinct().collect()]  # prunes their folders
+        return self.read(skip_unreadable=False).where(~F.col("shard").isin(names))
+
+    def all_rows(self, skip_unreadable: bool = True) -> DataFrame:
         """Every stored row, staging copies and retired shards included."""
-        written = self.written_rows()
+        written = self.written_rows(skip_unreadable)
         if self.base is None:
             return written if written is not None else self.spark.createDataFrame([], SHARD_SCHEMA)
         if written is None:
             return self.base
-        shadowed = written.select("shard").distinct()
+        shadowed = self.written_rows().select("shard").distinct()
         return written.unionByName(self.base.join(shadowed, "shard", "left_anti"))
 
     def retired(self) -> DataFrame:
@@ -109,13 +128,13 @@ class ShardStore:
             return self.spark.createDataFrame([], RETIRED_SCHEMA)
         return self.spark.read.schema(RETIRED_SCHEMA).parquet(self.retired_path)
 
-    def read(self) -> DataFrame:
+    def read(self, skip_unreadable: bool = True) -> DataFrame:
         """Rows of committed, non-retired shards.
 
         The staging filter is on the partition column, so it prunes
         directories instead of reading them.
         """
-        rows = self.all_rows().where(is_committed(F.col("shard")))
+        rows = self.all_rows(skip_unreadable).where(is_committed(F.col("shard")))
         if fs.exists(self.spark, self.retired_path):
             rows = rows.join(self.retired().select("shard").distinct(), "shard", "left_anti")
         return rows

@@ -1,10 +1,11 @@
 """Health of Parquet files: which files of a dataset cannot be read.
 
-Readers of the shard store and the published dataset skip unreadable files
-(``ignoreCorruptFiles``); this job reports them.  The file list comes from
-Spark's own listing (``binaryFile`` with the content pruned) and each file's
-footer is opened by the task that owns it, so nothing but paths and verdicts
-moves.
+Readers that collect known ids skip unreadable files (``ignoreCorruptFiles``);
+this job reports them, and jobs that rewrite or publish rows leave them alone.
+The file list comes from Spark's own listing (``binaryFile`` with the content
+pruned) and each file is opened by the task that owns it, so nothing but paths
+and verdicts moves.  A quick check reads the footer; a whole check reads every
+page, which also finds damaged payloads behind a sound footer.
 """
 
 from __future__ import annotations
@@ -17,7 +18,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 
-def _check(batches):
+def _check_whole(batches):
+    return _check(batches, whole=True)
+
+
+def _check(batches, whole=False):
     import pyarrow.parquet as pq
     from pyarrow import fs as pafs
 
@@ -27,26 +32,90 @@ def _check(batches):
         for uri in pdf["path"]:
             try:
                 if uri.startswith("file:"):
-                    pq.ParquetFile("/" + uri[len("file:"):].lstrip("/"), filesystem=local).metadata
+                    filesystem, path = local, "/" + uri[len("file:"):].lstrip("/")
                 else:
                     filesystem, path = pafs.FileSystem.from_uri(uri)
-                    pq.ParquetFile(path, filesystem=filesystem).metadata
+                with pq.ParquetFile(path, filesystem=filesystem, page_checksum_verification=whole) as file:
+                    for group in range(file.num_row_groups if whole else 0):
+                        file.read_row_group(group)
                 errors.append(None)
             except Exception as exc:
-                errors.append(f"{type(exc).__name__}: {exc}"[:500])
+                errors.append(f"{type(exc).__name__}: {exc}")
         yield pd.DataFrame({"path": pdf["path"], "length": pdf["length"], "error": errors})
 
 
-def parquet_file_health(spark: SparkSession, root: str) -> DataFrame:
-    """One row per ``*.parquet`` file under ``root``: path, length, error (null when readable)."""
-    files = (
+def parquet_files(spark: SparkSession, root: str) -> DataFrame:
+    """Path and length of every ``*.parquet`` file under ``root``."""
+    return (
         spark.read.format("binaryFile")
         .option("recursiveFileLookup", "true")
         .option("pathGlobFilter", "*.parquet")
         .load(root)
         .select("path", "length")
     )
-    return files.mapInPandas(_check, "path string, length long, error string")
+
+
+def file_health(files: DataFrame, whole: bool = False) -> DataFrame:
+    """Check files given by path and length; ``error`` is null for readable ones.
+
+    ``whole`` reads all pages instead of the footer alone.
+    """
+    return files.select("path", "length").mapInPandas(_check_whole if whole else _check, "path string, length long, error string")
+
+
+def parquet_file_health(spark: SparkSession, root: str, whole: bool = False) -> DataFrame:
+    """One row per ``*.parquet`` file under ``root``: path, length, error (null when readable)."""
+    return file_health(parquet_files(spark, root), whole)
+
+
+def files_with_binary_columns(spark: SparkSession, root: str, columns: tuple[str, ...]) -> DataFrame:
+    """Paths of readable Parquet files under ``root`` that hold one of ``columns`` as plain binary."""
+
+    def find(batches):
+        import pyarrow as pa
+        import pyarrow.parquet as pq
+        from pyarrow import fs as pafs
+
+        for pdf in batches:
+            found = []
+            for uri in pdf["path"]:
+                local = uri.startswith("file:")
+                filesystem, path = (pafs.LocalFileSystem(), "/" + uri[5:].lstrip("/")) if local else pafs.FileSystem.from_uri(uri)
+                try:
+                    schema = pq.read_schema(path, filesystem=filesystem)
+                except (pa.ArrowException, OSError):
+                    continue  # listed by parquet_file_health
+                if any(name in schema.names and pa.types.is_binary(schema.field(name).type) for name in columns):
+                    found.append(uri)
+            yield pd.DataFrame({"path": pd.Series(found, dtype=object)})
+
+    return parquet_files(spark, root).mapInPandas(find, "path string")
+
+
+def content_health(files: DataFrame) -> DataFrame:
+    """Read Parquet files given with their bytes: (path, length, error), null for sound ones.
+
+    ``files`` holds (path, content), as a binary file listing returns them.
+    """
+
+    def read(batches):
+        import io
+
+        import pyarrow.parquet as pq
+
+        for pdf in batches:
+            errors = []
+            for content in pdf["content"]:
+                try:
+                    with pq.ParquetFile(io.BytesIO(content), page_checksum_verification=True) as file:
+                        for group in range(file.num_row_groups):
+                            file.read_row_group(group)
+                    errors.append(None)
+                except Exception as exc:
+                    errors.append(f"{type(exc).__name__}: {exc}")
+            yield pd.DataFrame({"path": pdf["path"], "length": pdf["content"].map(len), "error": errors})
+
+    return files.select("path", "content").mapInPandas(read, "path string, length long, error string")
 
 
 def unreadable_count(health: DataFrame) -> DataFrame:

@@ -5,8 +5,9 @@ A folder holds one Parquet dataset per table, ``<name>.parquet``:
 recording per shard), ``published_rows`` and ``legacy_rows`` (the published
 dataset, struct and plain-binary payload forms), ``media_files`` (media files
 as the ``binaryFile`` source returns them), ``listing_pages`` (pages of the
-remote listing), ``log_lines`` (daemon log lines) and ``upload_state`` (last
-publish per target).
+remote listing), ``log_lines`` (daemon log lines), ``upload_state`` (last
+publish per target), ``publish_audit`` (audit records of publish runs) and
+``store_files`` (the files of both stores, as a binary file listing).
 """
 
 from __future__ import annotations
@@ -24,6 +25,8 @@ TABLE_NAMES = (
     "listing_pages",
     "log_lines",
     "upload_state",
+    "publish_audit",
+    "store_files",
 )
 
 

@@ -11,6 +11,7 @@ import duckdb
 TABLES = (
     "recordings", "shard_rows", "published_rows", "legacy_rows",
     "media_files", "listing_pages", "log_lines", "upload_state",
+    "publish_audit", "store_files",
 )
 
 
