@@ -223,7 +223,8 @@ def train(labelled: DataFrame, text_col: str = "text", lang_col: str = "lang", t
     # A fixed number of texts per language, chosen by a hash of the text.
     hashed = rows.select("lang", F.xxhash64("text").alias("hash"))
     rank = F.row_number().over(Window.partitionBy("lang").orderBy("hash"))
-    limits = hashed.distinct().withColumn("rank", rank).where(F.col("rank") <= texts_per_language).groupBy("lang").agg(F.max("hash").alias("limit"))
+    # Spread by text, so that each task passes on only its first few per language.
+    limits = hashed.distinct().repartition("lang", "hash").withColumn("rank", rank).where(F.col("rank") <= texts_per_language).groupBy("lang").agg(F.max("hash").alias("limit"))
     sample = rows.join(F.broadcast(limits), "lang").where(F.xxhash64("text") <= F.col("limit"))  # one row per language
     sample = sample.select("lang", "text").distinct().toPandas().sort_values(["lang", "text"])
 
