@@ -101,6 +101,24 @@ def row_status(shards: DataFrame, media: DataFrame, results: DataFrame) -> DataF
     return joined.select(*ROW_KEY, status.alias("status"))
 
 
+def expected_status(shards: DataFrame, media: DataFrame) -> DataFrame:
+    """``status`` that each committed row will have after a payload run.
+
+    Empty media files fail and all others count as processed, so neither file
+    contents nor the transform are needed.
+    """
+    files = media.groupBy(F.col("path").alias("audio_path")).agg(F.max("length").alias("_length"))
+    rows = committed(shards).select(*ROW_KEY, "audio_path", F.col("audio").isNotNull().alias("_has_audio"))
+    status = (
+        F.when(F.col("_has_audio"), "already")
+        .when(F.col("audio_path").isNull(), "no_path")
+        .when(F.col("_length").isNull(), "missing")
+        .when(F.col("_length") == 0, "failed")
+        .otherwise("processed")
+    )
+    return rows.join(files, "audio_path", "left").select(*ROW_KEY, status.alias("status"))
+
+
 def merge_results(rows: DataFrame, results: DataFrame) -> DataFrame:
     """Shard rows with processed payloads, originals and transcripts applied.
 

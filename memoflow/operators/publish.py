@@ -22,6 +22,9 @@ from memoflow.schema import AUDIO_STRUCT, METADATA_COLUMNS, PUBLISHED_DATA_DIR
 
 _log = logging.getLogger(__name__)
 
+# Shard names are sent to every task up to this many (some 20 bytes each).
+BROADCAST_NAMES = 1_000_000
+
 
 def audio_struct(bytes_col: Column, path: Column) -> Column:
     """A non-null ``struct<bytes, path>`` even when ``bytes`` is null."""
@@ -116,17 +119,35 @@ def _multiset_equal(local: DataFrame, remote: DataFrame, keys: list[str]) -> Dat
     )
 
 
-def counterpart_rows(*published: DataFrame) -> DataFrame:
-    """Published rows with the shard their file is named after."""
+def _of_shards(rows: DataFrame, names: DataFrame) -> DataFrame:
+    """Rows of the named shards, dropped before their payloads are hashed.
+
+    Too many names to send to every task leave the rows as they are: a join by
+    shuffle would move the payloads.
+    """
+    if names.limit(BROADCAST_NAMES + 1).count() > BROADCAST_NAMES:
+        return rows
+    return rows.join(F.broadcast(names), "shard", "left_semi")
+
+
+def _published_names(*published: DataFrame) -> DataFrame:
+    """Distinct shards that published files are named after."""
+    files = reduce(DataFrame.unionByName, [p.select("file").distinct() for p in published])
+    return files.select(_shard_of_file(F.col("file")).alias("shard")).where(F.col("shard").isNotNull()).distinct()
+
+
+def counterpart_rows(names: DataFrame, *published: DataFrame) -> DataFrame:
+    """Hashed published rows of the named shards, by the shard their file is named after."""
     frames = []
     for p in published:
+        p = _of_shards(p.withColumn("shard", _shard_of_file(F.col("file"))), names)
         a = p.schema["audio"].dataType
         a_bytes = F.col("audio.bytes") if isinstance(a, T.StructType) else F.col("audio")
         o = p.schema["audio_original"].dataType
         o_bytes = F.col("audio_original.bytes") if isinstance(o, T.StructType) else F.col("audio_original")
         frames.append(
             p.select(
-                _shard_of_file(F.col("file")).alias("shard"),
+                "shard",
                 "recording_id",
                 _hash(a_bytes).alias("h_audio"),
                 _hash(o_bytes).alias("h_original"),
@@ -143,8 +164,9 @@ def _local_hashes(shards: DataFrame) -> DataFrame:
 
 def unchanged_shards(shards: DataFrame, *published: DataFrame) -> DataFrame:
     """Per committed shard with a published file: same (id, audio) multiset?"""
-    local = _local_hashes(committed(shards))
-    remote = counterpart_rows(*published)
+    names = committed(shards).select("shard").distinct().join(_published_names(*published), "shard", "left_semi")
+    local = _local_hashes(_of_shards(committed(shards), names))
+    remote = counterpart_rows(names, *published)
     keys = ["recording_id", "h_audio"]
     res = _multiset_equal(local.select("shard", *keys), remote.select("shard", *keys), keys)
     return res.where(F.col("has_local") & F.col("has_remote")).select("shard", "unchanged")
@@ -158,8 +180,9 @@ def publish_plan_forced(shards: DataFrame, published: DataFrame) -> DataFrame:
     """
     ready = ready_rows(shards)
     keys = ["recording_id", "h_audio", "h_original"]
-    local = _local_hashes(ready).select("shard", *keys)
-    remote = counterpart_rows(published).select("shard", *keys)
+    names = ready_shards(shards).select("shard").join(_published_names(published), "shard", "left_semi")
+    local = _local_hashes(_of_shards(ready, names)).select("shard", *keys)
+    remote = counterpart_rows(names, published).select("shard", *keys)
     res = _multiset_equal(local, remote, keys).where(F.col("has_local"))
     counts = ready.groupBy("shard").agg(F.count(F.lit(1)).cast("bigint").alias("row_count"))
     return counts.join(res, "shard", "left").select(

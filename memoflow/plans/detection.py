@@ -2,23 +2,43 @@
 
 from __future__ import annotations
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from memoflow.operators import detect, known, sharding
+from memoflow.sinks import fs
 from memoflow.sources.catalog import check_required_columns, project_catalog
+from memoflow.sources.files import parquet_file_health, unreadable_count
 from memoflow.sources.tables import Tables
 
+_log = logging.getLogger(__name__)
+
+
+def _sound_rows(t: Tables, name: str, schema: str) -> DataFrame:
+    """Rows of a table's readable files; the others are skipped and their number is logged.
+
+    A missing table has no rows.
+    """
+    path = t.path(name)
+    if not fs.exists(t.spark, path):
+        return t.spark.createDataFrame([], schema)
+    skipped = unreadable_count(parquet_file_health(t.spark, path)).first()["unreadable_files"]
+    if skipped:
+        _log.warning("%s: skipped %d unreadable files", path, skipped)
+    return t.spark.read.schema(schema).option("ignoreCorruptFiles", "true").parquet(path)
+
 
 def published_ids(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Distinct non-null recording ids of the published dataset (both forms)."""
     t = Tables(spark, tables_dir)
-    return known.published_ids(t.published_rows(), t.legacy_rows())
+    return known.published_ids(*[_sound_rows(t, name, "recording_id bigint") for name in ("published_rows", "legacy_rows")])
 
 
 def local_shard_ids(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Distinct recording ids held by committed local shards."""
-    return known.local_shard_ids(Tables(spark, tables_dir).shard_rows())
+    return known.local_shard_ids(_sound_rows(Tables(spark, tables_dir), "shard_rows", "shard string, recording_id bigint"))
 
 
 def known_ids(spark: SparkSession, tables_dir: str) -> DataFrame:

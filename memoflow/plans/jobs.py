@@ -13,6 +13,7 @@ import datetime as dt
 import json
 import time
 import traceback
+from collections.abc import Callable
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
@@ -46,7 +47,7 @@ class DetectResult:
 
 
 def plan_new_shards(
-    catalog: DataFrame,
+    catalog: DataFrame | Callable[[], DataFrame],
     local: DataFrame,
     published: DataFrame | None,
     shard_rows: int = DEFAULT_SHARD_ROWS,
@@ -57,10 +58,10 @@ def plan_new_shards(
     """New catalog rows numbered into shards: (rows, first shard number, row count).
 
     ``local`` is the committed shard rows, ``published`` the published
-    dataset (``None`` when it cannot be read).  The file listings of the
-    known set are fixed when those frames are created, before the catalog
-    frame; the new rows are checkpointed once, so counting, ranking and
-    writing see one snapshot of the catalog.  Stores only grow (published
+    dataset (``None`` when it cannot be read).  The known ids are written to
+    the checkpoint folder before ``catalog`` is read; pass a function to have
+    the catalog opened only then.  The new rows are checkpointed once, so
+    counting, ranking and writing see one snapshot.  Stores only grow (published
     shards are retired, not deleted), so a recording published meanwhile is
     at worst detected again, never lost.  ``published_files`` (one row per
     published ``file``, e.g. ``PublishedDataset.files()``) lets numbering
@@ -68,9 +69,10 @@ def plan_new_shards(
     every shard name the local store ever used, released shards included, so
     that no new row goes into a shard that readers no longer return.
     """
-    check_required_columns(catalog)
     pubs = [published] if published is not None else []
-    known_set = known.known_ids(local, *pubs)
+    known_set = known.known_ids(local, *pubs).checkpoint(eager=True)
+    catalog = catalog() if callable(catalog) else catalog
+    check_required_columns(catalog)
     names = [published_files] if (published is not None and published_files is not None) else pubs
     start = detect.next_shard_number(local if used_names is None else used_names, *names, committed_only=True).first()["next_no"]
     new = (
@@ -89,7 +91,7 @@ def plan_new_shards(
 
 
 def detect_new_recordings(
-    catalog: DataFrame,
+    catalog: DataFrame | Callable[[], DataFrame],
     store: ShardStore,
     published: DataFrame | None,
     shard_rows: int = DEFAULT_SHARD_ROWS,
@@ -302,7 +304,7 @@ def _now_rfc3339() -> str:
 
 
 def run_pass(
-    catalog: DataFrame,
+    catalog: DataFrame | Callable[[], DataFrame],
     store: ShardStore,
     target: PublishedDataset,
     media: DataFrame,

@@ -28,12 +28,10 @@ def blocked_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
     return enrich.blocked_rows(t.shard_rows(), t.media_files())
 
 
-def process_counters(spark: SparkSession, tables_dir: str, transform: PayloadTransform = flac_tag_transform) -> DataFrame:
-    """Rows per (shard, status) of a payload run."""
+def process_counters(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Rows per (shard, status) that a payload run would leave; files are judged by length, not read."""
     t = Tables(spark, tables_dir)
-    shards, media = t.shard_rows(), t.media_files()
-    results = enrich.payload_results(shards, media, transform)
-    return enrich.process_counters(enrich.row_status(shards, media, results))
+    return enrich.process_counters(enrich.expected_status(t.shard_rows(), t.media_files()))
 
 
 def orphan_media_files(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -7,8 +7,12 @@ import os
 
 import pyarrow as pa
 import pyarrow.parquet as pq
+import pytest
+from pyspark.sql import functions as F
 
-from memoflow.plans import jobs
+from memoflow.plans import detection, jobs, publishing
+from memoflow.schema import PUBLISHED_ROW_SCHEMA
+from memoflow.sinks import published
 from memoflow.sinks.published import PublishedDataset
 from memoflow.sinks.shard_store import ShardStore
 from memoflow.sources.files import content_health
@@ -91,3 +95,69 @@ def test_damaged_contents_are_listed(spark, scratch):
     files = spark.createDataFrame([("a", content), ("b", b""), ("c", content[:40]), ("d", b"text stub")], "path string, content binary")
     errors = {r["path"]: r["error"] for r in content_health(files).collect()}
     assert errors["a"] is None and all(errors[name] for name in "bcd")
+
+
+def published_rows(spark, keys):
+    names = spark.createDataFrame([(f"data/shard_{k:04d}.parquet", k) for k in keys], "file string, recording_id long")
+    return names.select("file", "recording_id", *[F.lit(None).cast(f.dataType).alias(f.name) for f in PUBLISHED_ROW_SCHEMA if f.name != "recording_id"])
+
+
+def test_interrupted_commit_is_completed_by_the_next_reader(spark, scratch, monkeypatch):
+    target = PublishedDataset(spark, f"{scratch}/published")
+    target.write_files(published_rows(spark, [1]))
+
+    def stop(root):
+        def move(batches):
+            for pdf in batches:
+                if pdf["final"].str.contains("0003").any():
+                    raise RuntimeError("stopped for the test")
+                yield from move_files(root)([pdf])
+
+        return move
+
+    move_files = published._move_files
+    monkeypatch.setattr(published, "_move_files", stop)
+    with pytest.raises(Exception, match="stopped for the test"):
+        target.write_files(published_rows(spark, [2, 3, 4]))
+    monkeypatch.undo()
+    assert {r["recording_id"] for r in PublishedDataset(spark, target.root).read().collect()} == {1, 2, 3, 4}
+
+
+def test_commit_without_record_shows_nothing(spark, scratch, monkeypatch):
+    target = PublishedDataset(spark, f"{scratch}/published")
+    writer = published.PublishedAudioWriter({"path": target.root}, False)
+    rows = published_rows(spark, [1, 2])
+    writer.write(iter(rows.toArrow().to_batches()))
+    assert target.read().count() == 0
+    writer.abort([])
+    assert not os.listdir(f"{scratch}/published/_staging")
+
+
+def test_ids_of_absent_and_damaged_files(spark, scratch, caplog):
+    assert detection.published_ids(spark, scratch).count() == 0
+    os.makedirs(f"{scratch}/shard_rows.parquet")
+    pq.write_table(pa.table({"shard": ["shard_0001"], "recording_id": [5]}), f"{scratch}/shard_rows.parquet/a.parquet")
+    with open(f"{scratch}/shard_rows.parquet/b.parquet", "wb") as file:
+        file.write(b"made-up text instead of a table")
+    assert [r["recording_id"] for r in detection.local_shard_ids(spark, scratch).collect()] == [5]
+    assert "skipped 1 unreadable files" in caplog.text
+
+
+def test_catalog_is_opened_after_the_known_ids_are_fixed(spark, scratch):
+    store = ShardStore(spark, f"{scratch}/shards")
+    jobs.detect_new_recordings(catalog(spark, [1, 2]), store, no_published(spark))
+
+    def open_catalog():
+        # Appended while detection runs: known ids were read before, so these rows come again.
+        jobs.detect_new_recordings(catalog(spark, [3]), store, None)
+        return catalog(spark, [1, 2, 3])
+
+    assert jobs.detect_new_recordings(open_catalog, store, None).row_count == 1
+
+
+def test_unparsable_pages_are_kept_aside(spark, scratch):
+    pages = spark.createDataFrame([(1, '[{"type":"file","path":"data/a.parquet"}]'), (2, "cut sho")], "page_id long, body string")
+    pages.write.parquet(f"{scratch}/listing_pages.parquet")
+    names = publishing.listing_resolve_to(spark, scratch, f"{scratch}/aside").collect()
+    assert [r["name"] for r in names] == ["a.parquet"]
+    assert [r["page_id"] for r in spark.read.parquet(f"{scratch}/aside").collect()] == [2]
