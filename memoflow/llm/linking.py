@@ -26,6 +26,8 @@ from pyspark.sql import functions as F
 from memoflow.llm.checkpoints import checkpointed
 
 RUN_LIMIT = 2_000
+# A key with more than this part of all rows counts as frequent.
+FREQUENT_PART = 1 / 10_000
 
 
 def spanning_links(size: int, linked: Callable[[int, np.ndarray], np.ndarray]) -> list[tuple[int, int]]:
@@ -119,6 +121,20 @@ def candidate_links(rows: DataFrame, prefix: int, max_distance: int) -> DataFram
     return ordered.mapInArrow(link, "a long, b long")
 
 
+def lookup_join(rows: DataFrame, lookup: DataFrame, key: str, size: int) -> DataFrame:
+    """Join ``rows`` with the ``lookup`` row of their key, though one key may hold a third of them.
+
+    ``lookup`` has one row per key, with the number of its rows in ``copies``.
+    As ``rows`` are at most three times ``size``, at most 30,000 keys are frequent:
+    these go to every task, so their rows stay where they are.  All others are
+    joined by shuffle.
+    """
+    frequent = F.col("copies") > size * FREQUENT_PART
+    common = lookup.where(frequent)
+    others = rows.join(F.broadcast(common.select(key)), key, "left_anti").join(lookup.where(~frequent), key)
+    return rows.join(F.broadcast(common), key).unionByName(others)
+
+
 def connected_components(links: DataFrame) -> DataFrame:
     """Smallest id that a chain of links reaches, for every id with a link: (id, component).
 
@@ -128,28 +144,28 @@ def connected_components(links: DataFrame) -> DataFrame:
     """
     pairs = links.where("a <> b").select(F.greatest("a", "b").alias("high"), F.least("a", "b").alias("low"))
     pairs = checkpointed(pairs.distinct())
-    state = None
+    size, state = pairs.count(), None
     while True:
         # Connect the larger neighbours of each id to its smallest neighbour ...
         both = pairs.unionByName(pairs.select(F.col("low").alias("high"), F.col("high").alias("low")))
-        smallest = both.groupBy(F.col("high").alias("id")).agg(F.min("low").alias("smallest"))
-        smallest = smallest.select("id", F.least("id", "smallest").alias("smallest"))
-        larger = both.where("low > high").join(smallest, F.col("high") == F.col("id"))
+        smallest = both.groupBy("high").agg(F.min("low").alias("smallest"), F.count("*").alias("copies"))
+        smallest = smallest.withColumn("smallest", F.least("high", "smallest"))
+        larger = lookup_join(both.where("low > high"), smallest, "high", size)
         larger = larger.select(F.col("low").alias("high"), F.col("smallest").alias("low")).unionByName(
-            smallest.where("smallest < id").select(F.col("id").alias("high"), F.col("smallest").alias("low"))
+            smallest.where("smallest < high").select("high", F.col("smallest").alias("low"))
         )
         larger = larger.distinct()
         # ... then its smaller neighbours.
-        smallest = larger.groupBy(F.col("high").alias("id")).agg(F.min("low").alias("smallest"))
-        smaller = larger.join(smallest, F.col("high") == F.col("id")).where("low > smallest")
+        smallest = larger.groupBy("high").agg(F.min("low").alias("smallest"), F.count("*").alias("copies"))
+        smaller = lookup_join(larger, smallest, "high", size).where("low > smallest")
         smaller = smaller.select(F.col("low").alias("high"), F.col("smallest").alias("low")).unionByName(
-            smallest.select(F.col("id").alias("high"), F.col("smallest").alias("low"))
+            smallest.select("high", F.col("smallest").alias("low"))
         )
         pairs = checkpointed(smaller.distinct())
         new_state = pairs.agg(F.count("*"), F.sum(F.xxhash64("high", "low").cast("decimal(38,0)"))).first()
         if new_state == state:
             break
-        state = new_state
+        size, state = new_state[0], new_state
     members = pairs.select(F.col("high").alias("id"), F.col("low").alias("component"))
     return members.unionByName(pairs.select(F.col("low").alias("id"), F.col("low").alias("component")).distinct())
 

@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 
 from memoflow.llm.batches import text_groups
 from memoflow.llm.checkpoints import checkpointed
-from memoflow.llm.linking import candidate_links, connected_components, meet, spanning_links
+from memoflow.llm.linking import candidate_links, connected_components, lookup_join, meet, spanning_links
 
 SHINGLE_WORDS = 5
 SIMILARITY_PERCENT = 75
@@ -120,7 +120,7 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     sketched = texts.mapInArrow(_sketch_batches, "id long, n_shingles long, set_key binary, signature binary, sketch binary")
     sketched = checkpointed(sketched)
     with_words = sketched.where("n_shingles > 0")
-    classes = with_words.groupBy("set_key").agg(F.min("id").alias("class_id"))
+    classes = with_words.groupBy("set_key").agg(F.min("id").alias("class_id"), F.count("*").alias("copies"))
 
     distinct = with_words.join(classes.select("class_id"), F.col("id") == F.col("class_id"), "left_semi")
     # The last trees read on into the hashes that no tree starts with.
@@ -133,10 +133,9 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     links = tasks.join(texts, "id").select("task", "id", "text").groupBy("task").applyInArrow(_exact_links, "a long, b long")
     components = connected_components(links)
 
-    members = with_words.select("id", "n_shingles", "set_key").join(classes, "set_key").drop("set_key")
-    members = members.unionByName(sketched.where("n_shingles = 0").select("id", "n_shingles", F.col("id").alias("class_id")))
-    components = components.select(F.col("id").alias("class_id"), F.col("component").alias("linked_id"))
-    component = F.coalesce("linked_id", "class_id")
-    return members.join(components, "class_id", "left").select(
-        "id", "n_shingles", component.alias("component_id"), (F.col("id") == component).alias("kept")
-    )
+    classes = classes.join(components.withColumnRenamed("id", "class_id"), "class_id", "left")
+    classes = checkpointed(classes.select("set_key", "copies", F.coalesce("component", "class_id").alias("component_id")))
+    members = lookup_join(with_words.select("id", "n_shingles", "set_key"), classes, "set_key", with_words.count())
+    alone = sketched.where("n_shingles = 0").select("id", "n_shingles", F.col("id").alias("component_id"))
+    members = members.select(*alone.columns).unionByName(alone)
+    return members.withColumn("kept", F.col("id") == F.col("component_id"))

@@ -24,7 +24,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from memoflow.llm.checkpoints import checkpointed
-from memoflow.llm.linking import candidate_links, connected_components, meet, spanning_links
+from memoflow.llm.linking import candidate_links, connected_components, lookup_join, meet, spanning_links
 
 COSINE = 0.95
 # At the limit, one projection keeps two vectors in a cell with probability 0.83
@@ -126,14 +126,10 @@ def near_vectors(rows: DataFrame, id_col: str = "vec_id", vector_col: str = "emb
     components = connected_components(found.where("b is not null").select("a", "b"))
     linked = found.where("b is null").groupBy(F.col("a").alias("class_id")).agg(F.sum("linked").alias("linked"))
 
-    members = usable.select("id", "vector_key").join(classes, "vector_key").drop("vector_key")
-    alone = hashed.where("vector_key is null").select("id", F.col("id").alias("class_id"), F.lit(1).cast("long").alias("copies"))
-    members = members.unionByName(alone).join(linked, "class_id", "left")
-    members = members.join(components.select(F.col("id").alias("class_id"), F.col("component").alias("linked_id")), "class_id", "left")
-    component = F.coalesce("linked_id", "class_id")
-    return members.select(
-        "id",
-        (F.col("copies") - 1 + F.coalesce("linked", F.lit(0))).alias("n_links"),
-        component.alias("component_id"),
-        (F.col("id") == component).alias("kept"),
-    )
+    classes = classes.join(linked, "class_id", "left").join(components.withColumnRenamed("id", "class_id"), "class_id", "left")
+    n_links = (F.col("copies") - 1 + F.coalesce("linked", F.lit(0))).alias("n_links")
+    classes = checkpointed(classes.select("vector_key", "copies", n_links, F.coalesce("component", "class_id").alias("component_id")))
+    members = lookup_join(usable.select("id", "vector_key"), classes, "vector_key", usable.count())
+    alone = hashed.where("vector_key is null").select("id", F.lit(0).cast("long").alias("n_links"), F.col("id").alias("component_id"))
+    members = members.select(*alone.columns).unionByName(alone)
+    return members.withColumn("kept", F.col("id") == F.col("component_id"))
