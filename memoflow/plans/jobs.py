@@ -139,8 +139,8 @@ def process_pending_payloads(
 
     ``media`` has the ``binaryFile`` columns (path, length, content).  The
     transform runs once per matched row (results are checkpointed), the row
-    status is frozen before any shard is replaced, and each touched shard is
-    replaced whole by dynamic partition overwrite.  A failing row keeps its
+    status is frozen before any shard is replaced, and all touched shards are
+    replaced in one commit.  A failing row keeps its
     null payload; re-running completes the rest and leaves filled rows alone.
     ``only_shards`` (a frame of shard names) limits the run to those shards.
     A shard with a damaged file is left as it is and listed in ``damaged``.
@@ -154,11 +154,12 @@ def process_pending_payloads(
         shards = shards.join(only_shards.select("shard").distinct(), "shard", "left_semi")
     results = enrich.payload_results(shards, media, transform).checkpoint(eager=True)
     status = enrich.row_status(shards, media, results).checkpoint(eager=True)
-    touched = results.where(F.col("new_audio").isNotNull()).select("shard").distinct()
-    n_touched = touched.count()
+    added = F.octet_length("new_audio").cast("long") + F.octet_length("new_original")
+    touched = results.where(F.col("new_audio").isNotNull()).groupBy("shard").agg(F.sum(added).alias("added"))
+    n_touched, payload_bytes = touched.agg(F.count("*"), F.sum("added")).first()
     if n_touched:
         rewrite = enrich.merge_results(shards.join(touched, "shard", "left_semi"), results)
-        store.replace(rewrite.select(*SHARD_COLUMNS), shards=n_touched)
+        store.replace(rewrite.select(*SHARD_COLUMNS), shards=n_touched, payload_bytes=payload_bytes)
     processed = status.where(F.col("status") == "processed").count()
     return ProcessResult(status, enrich.process_counters(status), processed, n_touched, damaged)
 

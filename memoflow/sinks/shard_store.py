@@ -1,8 +1,10 @@
 """The local shard store: a Parquet dataset partitioned by shard name.
 
 Layout: ``<root>/shard=<name>/part-*.parquet``.  A shard is one partition
-directory, readable on its own and written by Spark's commit protocol, so a
-half-written shard is never visible.  An unreadable shard file is skipped
+directory, readable on its own.  New shards are written by Spark's commit
+protocol.  Rewritten shards replace the old ones all at once, through a commit
+record (see ``memoflow.sinks.commits``); the files that they replace are moved
+to ``<root>/_replaced`` and kept there.  An unreadable shard file is skipped
 only when known ids are collected (``ignoreCorruptFiles``) and listed by
 :meth:`ShardStore.unreadable`.  Jobs that rewrite or publish rows read through
 :meth:`ShardStore.read_intact`: damaged shards are left out whole, and an error
@@ -34,6 +36,7 @@ from pyspark.sql import types as T
 from memoflow.functions.names import is_committed
 from memoflow.schema import SHARD_COLUMNS, SHARD_SCHEMA
 from memoflow.sinks import fs
+from memoflow.sinks.commits import STAGING_DIR, discard_staging, finish_commits, record_commit, writing_tasks
 
 RETIRED_SCHEMA = T.StructType(
     [T.StructField("shard", T.StringType()), T.StructField("retired_at", T.TimestampType())]
@@ -65,21 +68,33 @@ class ShardStore:
             w = w.option("parquet.block.row.count.limit", str(self.rows_per_row_group))
         return w
 
-    def _by_shard(self, rows: DataFrame, shards: int | None = None) -> DataFrame:
-        """Rows hash-partitioned by shard over the task slots, sorted by key.
+    def _by_shard(self, rows: DataFrame, shards: int | None = None, payload_bytes: int | None = None) -> DataFrame:
+        """Rows hash-partitioned by shard, sorted by key.
 
         The partition count is explicit so adaptive coalescing does not fold
-        many small shards into one writing task; ``shards`` (the number of
-        shards written, when known) keeps small writes from starting idle
-        tasks.
+        many small shards into one writing task.  It grows with the payload
+        written; ``shards`` (the number of shards written, when known) keeps
+        small writes from starting idle tasks.
         """
-        n = max(1, self.spark.sparkContext.defaultParallelism)
+        n = writing_tasks(self.spark, payload_bytes)
         if shards is not None:
             n = max(1, min(n, shards))
         return rows.select(*SHARD_COLUMNS).repartition(n, "shard").sortWithinPartitions("shard", "recording_id")
 
+    def finish_commits(self) -> None:
+        """Complete a rewrite that was committed by a run stopped since."""
+        finish_commits(self.spark, fs.qualified(self.spark, self.root))
+
+    def _files(self, folder: str) -> DataFrame:
+        """Shard files under ``folder``: their path from the shard's folder on, and that folder."""
+        from memoflow.sources.files import parquet_files
+
+        name = F.regexp_extract("path", r"(shard=[^/]+/[^/]+)$", 1)
+        return parquet_files(self.spark, folder).select(name.alias("name"), F.substring_index(name, "/", 1).alias("folder"))
+
     def written_rows(self, skip_unreadable: bool = True) -> DataFrame | None:
         """Rows of shards written under the root (None when there are none)."""
+        self.finish_commits()
         if not fs.exists(self.spark, self.root):
             return None
         return (
@@ -94,12 +109,14 @@ class ShardStore:
         """Shard files that readers skip as unreadable: path, length, error."""
         from memoflow.sources.files import parquet_file_health
 
+        self.finish_commits()
         return parquet_file_health(self.spark, self.root).where(F.col("error").isNotNull())
 
     def damaged(self, shards: DataFrame) -> DataFrame:
         """Which of the named shards have a file that can't be read completely: shard, path, error."""
         from memoflow.sources.files import file_health, parquet_files
 
+        self.finish_commits()
         if not fs.exists(self.spark, self.root):
             return self.spark.createDataFrame([], "shard string, path string, error string")
         shard = F.url_decode(F.regexp_extract("path", r"/shard=([^/]+)/", 1))
@@ -170,26 +187,31 @@ class ShardStore:
         """
         self._writer(self._by_shard(rows, shards), small_row_groups=False).mode("append").parquet(self.root)
 
-    def replace(self, rows: DataFrame, shards: int | None = None) -> None:
-        """Replace exactly the shards present in ``rows`` (dynamic partition overwrite).
+    def replace(self, rows: DataFrame, shards: int | None = None, payload_bytes: int | None = None) -> None:
+        """Replace exactly the shards present in ``rows``, all of them or none.
 
         Replaced shards carry payloads and are written with small row groups
         (one row each by default), so a reader can fetch one payload at a time
         and an ``audio IS NULL`` filter skips every filled row by statistics.
 
-        ``rows`` may be read from this store: dynamic overwrite writes into a
-        staging folder and swaps each shard folder only at job commit, so the
-        old files stay readable for the whole job, including retried tasks.
-        ``rows`` must therefore be deterministic on recomputation (derive
-        payloads from checkpointed results, as the payload job does).
-        Shards absent from ``rows`` are left byte-identical.
+        ``rows`` may be read from this store: they are written into a staging
+        folder, and the old files stay in place until everything is written.
+        One commit record then names the new and the old files.  Only their
+        names, one or two per shard, pass through Spark's driver, as in any
+        Spark commit.  Shards absent from ``rows`` are left byte-identical.
         """
-        (
-            self._writer(self._by_shard(rows, shards))
-            .mode("overwrite")
-            .option("partitionOverwriteMode", "dynamic")
-            .parquet(self.root)
+        self.finish_commits()
+        root, job_id = fs.qualified(self.spark, self.root), uuid.uuid4().hex
+        staging = f"{STAGING_DIR}/{job_id}"
+        self._writer(self._by_shard(rows, shards, payload_bytes)).parquet(f"{self.root}/{staging}")
+        new = self._files(f"{self.root}/{staging}")
+        old = self._files(self.root).join(new.select("folder").distinct(), "folder", "left_semi")
+        moves = old.select("name", F.concat(F.lit(f"_replaced/{job_id}/"), "name")).union(
+            new.select(F.concat(F.lit(f"{staging}/"), "name"), "name")
         )
+        record_commit(root, job_id, moves.toLocalIterator())
+        self.finish_commits()
+        discard_staging(root, job_id)
 
     def retire(self, shard_names: DataFrame, at: dt.datetime | None = None) -> None:
         """Mark shards as released from the local store."""

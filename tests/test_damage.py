@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from memoflow.plans import detection, jobs, publishing
 from memoflow.schema import PUBLISHED_ROW_SCHEMA
-from memoflow.sinks import published
+from memoflow.sinks import commits, published
 from memoflow.sinks.published import PublishedDataset
 from memoflow.sinks.shard_store import ShardStore
 from memoflow.sources.files import content_health
@@ -102,27 +102,61 @@ def published_rows(spark, keys):
     return names.select("file", "recording_id", *[F.lit(None).cast(f.dataType).alias(f.name) for f in PUBLISHED_ROW_SCHEMA if f.name != "recording_id"])
 
 
-def test_interrupted_commit_is_completed_by_the_next_reader(spark, scratch, monkeypatch):
-    target = PublishedDataset(spark, f"{scratch}/published")
-    target.write_files(published_rows(spark, [1]))
+def stop_before(monkeypatch, name):
+    """Fail the moves of a commit at the first file whose final path contains ``name``."""
+    move_files = commits._move_files
 
     def stop(root):
         def move(batches):
             for pdf in batches:
-                if pdf["final"].str.contains("0003").any():
+                if pdf["final"].str.contains(name).any():
                     raise RuntimeError("stopped for the test")
                 yield from move_files(root)([pdf])
 
         return move
 
-    move_files = published._move_files
-    monkeypatch.setattr(published, "_move_files", stop)
+    monkeypatch.setattr(commits, "_move_files", stop)
+
+
+def test_interrupted_commit_is_completed_by_the_next_reader(spark, scratch, monkeypatch):
+    target = PublishedDataset(spark, f"{scratch}/published")
+    target.write_files(published_rows(spark, [1]))
+    stop_before(monkeypatch, "0003")
     with pytest.raises(Exception, match="stopped for the test"):
         target.write_files(published_rows(spark, [2, 3, 4]))
     monkeypatch.undo()
     assert {r["recording_id"] for r in PublishedDataset(spark, target.root).read().collect()} == {1, 2, 3, 4}
 
 
+def test_interrupted_rewrite_is_completed_by_the_next_reader(spark, scratch, monkeypatch):
+    store = ShardStore(spark, f"{scratch}/shards")
+    jobs.detect_new_recordings(catalog(spark, range(1, 10)), store, no_published(spark), shard_rows=3)
+    stop_before(monkeypatch, "shard_0002")
+    with pytest.raises(Exception, match="stopped for the test"):
+        jobs.process_pending_payloads(store, media_for(spark, range(1, 10)))
+    monkeypatch.undo()
+    rows = ShardStore(spark, store.root).read().collect()
+    assert sorted(r["recording_id"] for r in rows) == list(range(1, 10))
+    assert all(r["audio"] is not None for r in rows)
+
+
+def test_rewrite_stopped_before_its_record_changes_nothing(spark, scratch, monkeypatch):
+    store = ShardStore(spark, f"{scratch}/shards")
+    jobs.detect_new_recordings(catalog(spark, range(1, 7)), store, no_published(spark), shard_rows=3)
+    monkeypatch.setattr("memoflow.sinks.shard_store.record_commit", lambda *_: 1 / 0)
+    with pytest.raises(ZeroDivisionError):
+        jobs.process_pending_payloads(store, media_for(spark, range(1, 7)))
+    monkeypatch.undo()
+    rows = store.read().collect()
+    assert len(rows) == 6 and all(r["audio"] is None for r in rows)
+
+
+def test_writing_tasks_grow_with_the_payload(spark):
+    slots = spark.sparkContext.defaultParallelism
+    assert commits.writing_tasks(spark, 0) == slots
+    assert commits.writing_tasks(spark, 1000 * slots * commits.TASK_BYTES) == 1000 * slots
+
+
 def test_commit_without_record_shows_nothing(spark, scratch, monkeypatch):
     target = PublishedDataset(spark, f"{scratch}/published")
     writer = published.PublishedAudioWriter({"path": target.root}, False)
