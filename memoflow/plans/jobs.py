@@ -1,7 +1,7 @@
 """The curation jobs: detect, process, publish, repair, and one daemon pass.
 
 Each job reads its work list from the data, writes with Spark's commit
-protocol (or the published-dataset commit), and is safe to re-run after a
+protocol (or one commit record for many files), and is safe to re-run after a
 stop at any point: detection subtracts what is stored, processing selects
 rows whose payload is still null, publishing compares with the listing or
 the published content.
