@@ -4,7 +4,8 @@ The near-duplicate operators work in the same steps:
 
 1. every row gets search keys (``SORT_KEY`` bytes, one per table or tree) and a
    short bit sketch; ``candidate_links`` sorts the keys and links rows with a
-   common prefix whose sketches are close,
+   common prefix whose sketches are close, in separate tasks where very many
+   rows share a whole key,
 2. ``connected_components`` turns these links into candidate groups,
 3. ``meet`` brings the members of a group together, in blocks of bounded size,
    for the exact check,
@@ -53,34 +54,62 @@ def spanning_links(size: int, linked: Callable[[int, np.ndarray], np.ndarray]) -
 def _regions(keys: np.ndarray, start: int, stop: int, depth: int) -> Iterator[tuple[int, int]]:
     """Ranges of sorted keys with a common prefix, longer prefixes where many rows share one.
 
-    Neighbouring parts of a crowded region overlap by one row.
+    Neighbouring parts of a crowded region overlap by one row.  Rows that share
+    a whole key stay together, however many they are.
     """
-    if stop - start <= RUN_LIMIT:
+    if stop - start <= RUN_LIMIT or depth == keys.shape[1]:
         yield start, stop
         return
-    if depth == keys.shape[1]:
-        for i in range(start, stop - 1, RUN_LIMIT - 1):
-            yield i, min(i + RUN_LIMIT, stop)
-        return
     cuts = np.flatnonzero(keys[start + 1 : stop, depth] != keys[start : stop - 1, depth]) + start + 1
     for a, b in zip([start, *cuts.tolist()], [*cuts.tolist(), stop]):
         yield from _regions(keys, max(a - 1, start), b, depth + 1) if b - a <= RUN_LIMIT else _regions(keys, a, b, depth + 1)
 
 
-def _links_of_run(ids: np.ndarray, keys: np.ndarray, sketches: np.ndarray, prefix: int, max_distance: int) -> list[tuple[int, int]]:
-    """Links between rows of sorted keys that share at least ``prefix`` bytes."""
-    changes = np.flatnonzero((keys[1:, :prefix] != keys[:-1, :prefix]).any(axis=1)) + 1
-    bounds = np.concatenate([[0], changes, [len(ids)]])
-    links = []
-    for run in np.flatnonzero(np.diff(bounds) > 1):
-        for start, stop in _regions(keys, int(bounds[run]), int(bounds[run + 1]), prefix):
-            part = sketches[start:stop]
+def _close_links(sketches: np.ndarray, max_distance: int) -> list[tuple[int, int]]:
+    """Links that connect rows whose sketches differ in at most ``max_distance`` bits."""
 
-            def close(i: int, rows: np.ndarray, part: np.ndarray = part) -> np.ndarray:
-                return np.bitwise_count(part[rows] ^ part[i]).sum(axis=1, dtype=np.int32) <= max_distance
+    def close(i: int, rows: np.ndarray) -> np.ndarray:
+        return np.bitwise_count(sketches[rows] ^ sketches[i]).sum(axis=1, dtype=np.int32) <= max_distance
 
-            links += [(ids[start + a], ids[start + b]) for a, b in spanning_links(stop - start, close)]
-    return links
+    return spanning_links(len(sketches), close)
+
+
+def _sketch_rows(sketches: pa.Array | pa.ChunkedArray) -> np.ndarray:
+    return np.frombuffer(b"".join(sketches.to_pylist()), dtype=np.uint64).reshape(len(sketches), -1)
+
+
+def _links_of_runs(
+    ids: np.ndarray, keys: np.ndarray, sketches: np.ndarray, prefix: int, max_distance: int, first: bool, last: bool
+) -> pa.RecordBatch:
+    """Links (a, b) between rows of sorted keys that share at least ``prefix`` bytes.
+
+    Rows that have to meet others in separate tasks come as (a, key, sketch):
+    those of runs above ``RUN_LIMIT``, and those of the partition's ``first`` and
+    ``last`` run, which may go on in the neighbouring partitions.
+    """
+    changes = np.flatnonzero((keys[1:, :prefix] != keys[:-1, :prefix]).any(axis=1)) + 1
+    bounds = np.concatenate([[0], changes, [len(ids)]]).tolist()
+    links, apart, apart_keys = [], [], []
+    for run, (begin, end) in enumerate(zip(bounds, bounds[1:])):
+        if (first and run == 0) or (last and run == len(bounds) - 2):
+            apart += range(begin, end)
+            apart_keys += [keys[begin, :prefix].tobytes()] * (end - begin)
+        elif end - begin > 1:
+            for start, stop in _regions(keys, begin, end, prefix):
+                if stop - start > RUN_LIMIT + 1:  # one row may come from the region before
+                    apart += range(start, stop)
+                    apart_keys += [keys[start].tobytes()] * (stop - start)
+                else:
+                    links += [(ids[start + a], ids[start + b]) for a, b in _close_links(sketches[start:stop], max_distance)]
+    pairs = np.array(links, dtype=np.int64).reshape(-1, 2)
+    rows = np.array(apart, dtype=np.int64)
+    columns = [
+        pa.array(np.concatenate([pairs[:, 0], ids[rows]])),
+        pa.concat_arrays([pa.array(pairs[:, 1]), pa.nulls(len(rows), pa.int64())]),
+        pa.concat_arrays([pa.nulls(len(pairs), pa.binary()), pa.array(apart_keys, pa.binary())]),
+        pa.concat_arrays([pa.nulls(len(pairs), pa.binary()), pa.array([sketches[row].tobytes() for row in apart], pa.binary())]),
+    ]
+    return pa.record_batch(columns, ["a", "b", "key", "sketch"])
 
 
 def candidate_links(rows: DataFrame, prefix: int, max_distance: int) -> DataFrame:
@@ -89,36 +118,40 @@ def candidate_links(rows: DataFrame, prefix: int, max_distance: int) -> DataFram
     ``rows`` holds (id, keys, sketch): an array of binary keys of one length,
     and a binary sketch of a multiple of 8 bytes.  Keys at the same position of
     the array are compared over at least ``prefix`` bytes; sketches may differ
-    in ``max_distance`` bits.
+    in ``max_distance`` bits.  All rows with one whole key are compared.
     """
 
     def link(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held: list[np.ndarray] | None = None
+        first = True
         for batch in batches:
             ids = batch.column(1).to_numpy()
             keys = np.frombuffer(b"".join(batch.column(0).to_pylist()), dtype=np.uint8).reshape(len(ids), -1)
-            sketches = np.frombuffer(b"".join(batch.column(2).to_pylist()), dtype=np.uint64).reshape(len(ids), -1)
-            new = [ids, keys, sketches]
+            new = [ids, keys, _sketch_rows(batch.column(2))]
             held = new if held is None else [np.concatenate(pair) for pair in zip(held, new)]
             # The last run may go on in the next batch.
             same = (held[1][:, :prefix] == held[1][-1, :prefix]).all(axis=1)
             cut = int(np.argmax(same))
             if cut:
-                yield to_batch(_links_of_run(*[part[:cut] for part in held], prefix, max_distance))
-                held = [part[cut:] for part in held]
+                yield _links_of_runs(*[part[:cut] for part in held], prefix, max_distance, first, last=False)
+                held, first = [part[cut:] for part in held], False
         if held is not None:
-            yield to_batch(_links_of_run(*held, prefix, max_distance))
+            yield _links_of_runs(*held, prefix, max_distance, first, last=True)
 
-    def to_batch(links: list[tuple[int, int]]) -> pa.RecordBatch:
-        pairs = np.array(links, dtype=np.int64).reshape(-1, 2)
-        return pa.record_batch([pa.array(pairs[:, 0]), pa.array(pairs[:, 1])], ["a", "b"])
+    def link_task(table: pa.Table) -> pa.Table:
+        ids = table.column("id").to_numpy()
+        links = np.array(_close_links(_sketch_rows(table.column("sketch")), max_distance), dtype=np.int64).reshape(-1, 2)
+        return pa.table({"a": ids[links[:, 0]], "b": ids[links[:, 1]]})
 
     keyed = rows.select("id", "sketch", F.posexplode("keys").alias("table", "key"))
     # The table's number leads the key, so all tables are sorted in one pass.
-    keyed = keyed.select(F.concat(F.unhex(F.lpad(F.hex("table"), 2, "0")), "key").alias("key"), "id", "sketch")
+    keyed = keyed.select(F.concat(F.unhex(F.lpad(F.hex("table"), 4, "0")), "key").alias("key"), "id", "sketch")
     ordered = keyed.repartitionByRange("key", "id").sortWithinPartitions("key", "id")
-    prefix += 1
-    return ordered.mapInArrow(link, "a long, b long")
+    prefix += 2
+    found = checkpointed(ordered.mapInArrow(link, "a long, b long, key binary, sketch binary"))
+    apart = found.where("b is null").select(F.col("a").alias("id"), F.col("key").alias("component"), F.lit(1).alias("weight"), "sketch")
+    met = meet(apart, RUN_LIMIT).select("task", "id", "sketch").groupBy("task").applyInArrow(link_task, "a long, b long")
+    return found.where("b is not null").select("a", "b").unionByName(met)
 
 
 def lookup_join(rows: DataFrame, lookup: DataFrame, key: str, size: int) -> DataFrame:
@@ -176,8 +209,10 @@ def meet(members: DataFrame, block_weight: int) -> DataFrame:
     ``members`` holds (id, component, weight).  A group heavier than
     ``block_weight`` is cut into blocks, and every two blocks share a task.
     Returns (id, task, block, counts_own): ``counts_own`` is true in exactly one
-    task per row, where the pairs within its block are to be counted.
+    task per row, where the pairs within its block are to be counted.  Further
+    columns of ``members`` follow.
     """
+    further = [name for name in members.columns if name not in ("id", "component", "weight")]
     weights = members.groupBy("component").agg(F.sum("weight").alias("group_weight"))
     blocks = F.ceil(F.col("group_weight") / block_weight).cast("int")
     placed = members.join(weights.select("component", blocks.alias("blocks")), "component")
@@ -186,4 +221,4 @@ def meet(members: DataFrame, block_weight: int) -> DataFrame:
     placed = placed.withColumn("other", F.explode(others))
     task = F.struct("component", F.least("block", "other").alias("first"), F.greatest("block", "other").alias("second"))
     counts_own = F.expr("blocks = 1 or other = (block + 1) % blocks")
-    return placed.select("id", task.alias("task"), "block", counts_own.alias("counts_own"))
+    return placed.select("id", task.alias("task"), "block", counts_own.alias("counts_own"), *further)

@@ -2,7 +2,8 @@
 
 Vectors are scaled to length one.  In each table, Gaussian projections are
 shifted at random and cut into cells; vectors that fall into the same cells are
-candidates, and more cells are asked for where many vectors share them.
+candidates.  The more vectors there are, the more cells are asked for, and tables
+are added so that no more links are missed.
 Candidates form groups, in which every cosine is then computed in double
 precision.  Vectors link at a cosine of at least 0.95.
 
@@ -14,8 +15,9 @@ vector when links are followed.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
-from functools import lru_cache
+from functools import lru_cache, partial
 
 import numpy as np
 import pyarrow as pa
@@ -28,22 +30,34 @@ from memoflow.llm.linking import candidate_links, connected_components, lookup_j
 
 COSINE = 0.95
 # At the limit, one projection keeps two vectors in a cell with probability 0.83
-# and random ones with 0.39: 20 tables of 6 cells miss 3 links in 10,000.  For
-# billions of vectors, ask for more cells and add tables.
+# and random ones with 0.39.
 CELL_WIDTH = 1.5
-TABLES = 20
-MIN_CELLS, CELLS = 6, 8
+NEAR_KEPT, RANDOM_KEPT = 0.83, 0.39
+MISSED = 4 / 10_000
+MIN_CELLS = 6
+# Random vectors that share all cells of a table with a vector, on average.
+MAX_STRANGERS = 500
 SKETCH_BITS = 128
 # Vectors at the limit differ in 13 sign bits on average, random ones in 64.
 MAX_SKETCH_DISTANCE = 31
 BLOCK_VECTORS = 4_000
 
 
+def table_sizes(count: int) -> tuple[int, int]:
+    """Number of tables, and of cells in each, for ``count`` vectors.
+
+    Cells keep the strangers of a vector below ``MAX_STRANGERS``; tables keep the
+    part of links at the limit that no table finds below ``MISSED``.
+    """
+    cells = max(MIN_CELLS, math.ceil(math.log(max(count, 1) / MAX_STRANGERS) / -math.log(RANDOM_KEPT)))
+    return math.ceil(math.log(MISSED) / math.log(1 - NEAR_KEPT**cells)), cells
+
+
 @lru_cache(maxsize=8)
-def _projections(length: int) -> tuple[np.ndarray, np.ndarray]:
-    """Gaussian directions for cells and sign bits, and the shifts of the cells."""
+def _projections(length: int, cells: int) -> tuple[np.ndarray, np.ndarray]:
+    """Gaussian directions for all cells and sign bits, and the shifts of the cells."""
     random = np.random.default_rng(length)
-    return random.standard_normal((length, TABLES * CELLS + SKETCH_BITS)), random.uniform(0, CELL_WIDTH, TABLES * CELLS)
+    return random.standard_normal((length, cells + SKETCH_BITS)), random.uniform(0, CELL_WIDTH, cells)
 
 
 def _unit_rows(vectors: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -58,7 +72,7 @@ def _unit_rows(vectors: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return vectors / np.where(usable, lengths, 1)[:, None], usable
 
 
-def _hash_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _hash_batches(batches: Iterator[pa.RecordBatch], n_cells: int) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         vectors = batch.column(1)
         sizes = np.array([0 if size is None else size for size in vectors.value_lengths().to_pylist()])
@@ -66,10 +80,10 @@ def _hash_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
             rows = np.flatnonzero(sizes == length)
             values = vectors.take(pa.array(rows)).fill_null([]).flatten().to_numpy(zero_copy_only=False)
             units, usable = _unit_rows(values.reshape(len(rows), length))
-            directions, shifts = _projections(int(length))
+            directions, shifts = _projections(int(length), n_cells)
             projected = units @ directions
-            cells = np.floor((projected[:, : TABLES * CELLS] + shifts) / CELL_WIDTH).clip(-128, 127).astype(np.int8)
-            signs = np.packbits(projected[:, TABLES * CELLS :] > 0, axis=1)
+            cells = np.floor((projected[:, :n_cells] + shifts) / CELL_WIDTH).clip(-128, 127).astype(np.int8)
+            signs = np.packbits(projected[:, n_cells:] > 0, axis=1)
             keys = [xxhash.xxh3_128_digest(v.tobytes()) if ok else None for v, ok in zip(units + 0.0, usable)]
             yield pa.record_batch(
                 [batch.column(0).take(pa.array(rows)), pa.array(keys, pa.binary()), *[pa.array([v.tobytes() for v in part], pa.binary()) for part in (cells, signs)]],
@@ -112,13 +126,15 @@ def near_vectors(rows: DataFrame, id_col: str = "vec_id", vector_col: str = "emb
     vector with that id.
     """
     vectors = rows.select(F.col(id_col).cast("long").alias("id"), F.col(vector_col).cast("array<double>").alias("vector"))
-    hashed = checkpointed(vectors.mapInArrow(_hash_batches, "id long, vector_key binary, cells binary, sketch binary"))
+    tables, cells = table_sizes(vectors.count())
+    hash_batches = partial(_hash_batches, n_cells=tables * cells)
+    hashed = checkpointed(vectors.mapInArrow(hash_batches, "id long, vector_key binary, cells binary, sketch binary"))
     usable = hashed.where("vector_key is not null")
     classes = usable.groupBy("vector_key").agg(F.min("id").alias("class_id"), F.count("*").alias("copies"))
 
     distinct = usable.join(classes.select("class_id"), F.col("id") == F.col("class_id"), "left_semi")
-    keys = F.array(*[F.substring("cells", CELLS * table + 1, CELLS) for table in range(TABLES)])
-    groups = connected_components(candidate_links(distinct.select("id", keys.alias("keys"), "sketch"), MIN_CELLS, MAX_SKETCH_DISTANCE))
+    keys = F.array(*[F.substring("cells", cells * table + 1, cells) for table in range(tables)])
+    groups = connected_components(candidate_links(distinct.select("id", keys.alias("keys"), "sketch"), cells, MAX_SKETCH_DISTANCE))
 
     tasks = meet(groups.withColumn("weight", F.lit(1)), BLOCK_VECTORS)
     tasks = tasks.join(classes.select(F.col("class_id").alias("id"), "copies"), "id").join(vectors, "id")

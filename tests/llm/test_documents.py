@@ -7,7 +7,7 @@ import random
 import numpy as np
 from pyspark.sql import functions as F
 
-from memoflow.llm import language_crf, near_duplicates, near_vectors, preferences, quality_rules, source_mix
+from memoflow.llm import language_crf, linking, near_duplicates, near_vectors, preferences, quality_rules, source_mix
 
 DOCS = "doc_id long, text string, source string"
 
@@ -74,6 +74,24 @@ def test_near_vectors_match_all_pairs(spark):
         assert found[int(i)]["component_id"] == found[int(j)]["component_id"]
 
 
+def test_all_rows_of_a_crowded_key_are_compared(spark):
+    half = linking.RUN_LIMIT + 200
+    sketches = np.random.default_rng(8).integers(0, 256, (half, 16), dtype=np.uint8)
+    rows = [(i, [b"same key"], bytearray(sketches[i % half].tobytes())) for i in range(2 * half)]
+    keyed = spark.createDataFrame(rows, "id long, keys array<binary>, sketch binary")
+    for prefix in (4, 8):
+        found = {tuple(sorted(link)) for link in linking.candidate_links(keyed, prefix, 20).collect()}
+        assert found == {(i, i + half) for i in range(half)}
+
+
+def test_tables_grow_with_the_vectors():
+    assert near_vectors.table_sizes(0) == near_vectors.table_sizes(50_000) == (20, 6)
+    for count in (10**6, 10**8, 10**10):
+        tables, cells = near_vectors.table_sizes(count)
+        assert (1 - 0.83**cells) ** tables < 0.0005
+        assert count * 0.39**cells <= 500
+
+
 def test_language_of_held_out_and_switched_text(spark):
     words = {"aa": ["bal", "korim", "tusa", "belom"], "bb": ["zyx", "qwerz", "vuxy", "zzoq"]}
     rng = random.Random(7)
