@@ -11,7 +11,8 @@ A window slides over every candidate of the last kind.  Its Shannon entropy is
 updated from the counts of the character that enters and the one that leaves,
 and the highest value is held against the limit of the string's character
 class.  Strings on the allow list (placeholders, counting sequences) are
-suppressed.
+suppressed.  Entropy can't tell long words from random letters, so words of 20 or
+more letters are often reported too.
 
 Spans are in code points, the end is exclusive.  Null and empty texts have
 none.  All work is done by SQL functions.
@@ -30,13 +31,18 @@ HEX_KEY = r"[0-9a-f]{32,}"
 CANDIDATE = r"(?<![A-Za-z0-9+/_=-])[A-Za-z0-9+/_=-]{20,}"
 
 WINDOW = 20
-# Highest window entropy in bits that ordinary strings of each class reach:
-# (pattern of the class, limit).  The first class that fits a string counts.
+# (pattern of the class, limit in bits).  The first class that fits a string
+# counts.  Of random strings of 20 characters, about 1 in 1,000 stays below the
+# limit of its class, of longer ones fewer.
 CLASS_LIMITS = (
-    (r"^[0-9]+$", 3.5),
-    (r"^[0-9a-fA-F]+$", 3.0),
-    (r"^(?=.*[0-9])(?=.*[A-Z])(?=.*[a-z])[A-Za-z0-9+/_=-]+$", 3.7),
-    (r"^(?=.*[0-9])[A-Za-z0-9+/_=-]+$", 3.9),
+    (r"^[0-9]+$", 2.25),
+    (r"^[0-9a-fA-F]+$", 2.75),
+    (r"^(?=.*[0-9])(?=.*[A-Z])(?=.*[a-z])", 3.5),
+    (r"[0-9]", 3.2),
+    # Without digits: letters of both cases well mixed, or many of one case in a row.
+    # Other such strings are names and paths.
+    (r"^(?=(?:[^A-Z]*[A-Z]){4})(?=(?:[^a-z]*[a-z]){4})", 3.4),
+    (r"[a-z]{20}|[A-Z]{20}", 3.0),
 )
 # Parts of strings that are no secrets, in lower case.
 ALLOW_LIST = ("example", "placeholder", "changeme", "your_", "xxxx", "0123456789", "123456789", "abcdefgh")

@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
+import random
 import re
+import string
 
 from hypothesis import given, settings
 from hypothesis import strategies as st
@@ -79,3 +81,18 @@ def test_secrets_match_patterns(spark):
         assert {s for s in found[i] if s[0] != "entropy"} == expected
         assert found[i] == sorted(found[i], key=lambda s: (s[1], secret_scan.KINDS.index(s[0])))
     assert any(s[0] == "entropy" for s in found[4])
+
+
+def test_random_keys_of_every_alphabet_are_found(spark):
+    rng = random.Random(9)
+    lower, upper, digits = string.ascii_lowercase, string.ascii_uppercase, string.digits
+    alphabets = [digits, digits + "abcdef", lower + digits, upper + digits, lower, upper, lower + upper, lower + upper + digits + "+/"]
+    # Keys made up for the test.
+    keys = [(a, "see " + "".join(rng.choices(a, k=length)) + " there") for a in alphabets for length in range(20, 41) for _ in range(10)]
+    plain = ["/usr/local/share/applications", "name_of_a_long_function", "0" * 30, "ab" * 15, "=" * 40]
+    docs = spark.createDataFrame(list(enumerate([key for _, key in keys] + plain)), "doc_id long, text string")
+    found = {r["id"] for r in secret_scan.secrets(docs).collect() if any(s["kind"] == "entropy" for s in r["spans"])}
+    for alphabet in alphabets:
+        own = {i for i, (a, _) in enumerate(keys) if a == alphabet}
+        assert len(own & found) >= 0.98 * len(own), alphabet
+    assert not {i for i in found if i >= len(keys)}
