@@ -9,7 +9,9 @@
    The slots of each source are ranked.
 3. The documents of each source are shuffled by a hash and cut into blocks of
    as many words as a slot takes.  The block of a rank fills the slot of that
-   rank; after the last block the source starts again.
+   rank; after the last block the source starts again.  Where rounding leaves a
+   source a slot short, its last block joins a slot of another source, so even a
+   source of one word gets its target.
 
 Sizes are counts of words (runs of characters other than blank and tab to
 carriage return); a null text has none.  Documents without words take no part.
@@ -128,7 +130,8 @@ def mix(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", source_
     first = F.greatest(F.col("start"), F.col("rank") * slot_words)
     last = F.least(F.col("stop"), (F.col("rank") + 1) * slot_words)
     pieces = pieces.select("source_no", "rank", "place", "id", (first - F.col("start")).alias("first_word"), (last - first).alias("words"))
-    mixed = pieces.join(schedule, ["source_no", "rank"])
+    shared_slot = F.pmod(F.xxhash64("source_no", "rank"), F.lit(max(words // max(slot_words, 1), 1)))
+    mixed = pieces.join(schedule, ["source_no", "rank"], "left").withColumn("slot", F.coalesce("slot", shared_slot))
     return placed, mixed.select("slot", "source_no", "place", "id", "first_word", "words")
 
 

@@ -122,6 +122,14 @@ def test_mix_reaches_targets(spark):
     assert source_mix.mixed_documents(docs).columns == docs.columns
 
 
+def test_small_sources_reach_their_targets(spark):
+    large = [(i, "w " * 50, f"s{i % 2}") for i in range(200)]
+    for rows in ([*large, (200, "one", "tiny")], [(1, "a b c", "x"), (2, "d e f", "y"), (3, "g", "z")]):
+        taken = source_mix.words_taken(*source_mix.mix(spark.createDataFrame(rows, DOCS)))
+        sources = taken.groupBy("source_size", "target").agg(F.sum("taken").alias("taken")).collect()
+        assert all(r["taken"] > 0 and abs(r["taken"] - r["target"]) <= 2 for r in sources), sources
+
+
 def test_preferences_share_the_prompt(spark):
     turns = preferences.TURNS
     rows = [
