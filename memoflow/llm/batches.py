@@ -15,13 +15,15 @@ def text_groups(batches: Iterator[pa.RecordBatch], max_chars: int = 2_000_000) -
     """
     for batch in batches:
         ids, texts, size = [], [], 0
-        for key, text in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist()):
-            text = text or ""
-            if texts and size + len(text) > max_chars:
-                yield ids, texts
-                ids, texts, size = [], [], 0
-            ids.append(key)
-            texts.append(text)
-            size += len(text)
+        # Few rows at a time become Python strings.
+        for part in (batch.slice(start, 256) for start in range(0, batch.num_rows, 256)):
+            for key, text in zip(part.column(0).to_pylist(), part.column(1).to_pylist()):
+                text = text or ""
+                if texts and size + len(text) > max_chars:
+                    yield ids, texts
+                    ids, texts, size = [], [], 0
+                ids.append(key)
+                texts.append(text)
+                size += len(text)
         if texts:
             yield ids, texts

@@ -6,18 +6,21 @@ symbol class from an array, every class is a transition function of a small
 automaton, and an associative scan composes the functions to give the state
 before each character, which tells where a piece starts.  Each distinct piece
 is merged by rank once and cached.  The byte offset of every token is kept, so
-decoding copies all tokens of a batch in one step.
+decoding copies many tokens in one step.
 
 Null texts count as empty; an empty text has no tokens.  Rows are independent,
-so repeated ids are encoded once each.
+so repeated ids are encoded once each.  Very long texts are worked on in parts
+that end before white space, where no token can cross.
 """
 
 from __future__ import annotations
 
 import base64
+import hashlib
 import heapq
+import re
 from array import array
-from collections.abc import Callable, Iterator
+from collections.abc import Iterator
 from functools import lru_cache
 from itertools import accumulate
 
@@ -39,6 +42,11 @@ FRESH, IN_LETTERS, IN_NUMBERS, IN_OTHERS, AFTER_BLANK, IN_SPACE, TWO_DUE, ONE_DU
 WHITE_SPACE = [*range(0x09, 0x0E), 0x20, 0x85, 0xA0, 0x1680, *range(0x2000, 0x200B), 0x2028, 0x2029, 0x202F, 0x205F, 0x3000]
 CACHED_PIECES = 500_000
 LONG_PIECE = 100
+# Characters encoded and tokens decoded in one step.
+STEP_CHARS = 500_000
+# White space after another character; Python's \s also holds four control characters.
+CUT_POINT = re.compile(r"(?<=[^\s\x1c-\x1f])[^\S\x1c-\x1f]")
+STEP_TOKENS = 100_000
 
 
 def _step(state: int, symbol: int) -> tuple[int, bool]:
@@ -251,25 +259,67 @@ def _token_table(ranks: dict[bytes, int]) -> tuple[np.ndarray, np.ndarray, np.nd
     return np.frombuffer(b"".join(tokens), dtype=np.uint8), np.cumsum(lengths) - lengths, lengths
 
 
-def _encoder(shared) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
-    def encode_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        cache = _piece_cache(shared.value)
-        lengths = _token_table(cache.ranks)[2]
-        for keys, texts in text_groups(batches):
-            pieces, counts = _pieces(texts)
-            packed = [cache[piece] for piece in pieces]
-            ids = np.frombuffer(b"".join(packed), dtype=np.int32)
-            piece_ends = np.concatenate([[0], np.cumsum(np.fromiter(map(len, packed), np.int64, len(packed)) // 4)])
-            bounds = piece_ends[np.concatenate([[0], np.cumsum(counts)])]
-            stops = np.concatenate([[0], np.cumsum(lengths[ids])])
-            offsets = stops[:-1] - np.repeat(stops[bounds[:-1]], np.diff(bounds))
-            bounds = pa.array(bounds, pa.int32())
-            yield pa.record_batch(
-                [pa.array(keys, pa.int64()), pa.ListArray.from_arrays(bounds, pa.array(ids)), pa.ListArray.from_arrays(bounds, pa.array(offsets, pa.int32()))],
-                ["id", "ids", "offsets"],
-            )
+def _cut(text: str, max_chars: int) -> Iterator[str]:
+    """Parts of a text, cut between other characters and white space, where every piece ends."""
+    start = 0
+    while len(text) - start > max_chars:
+        found = CUT_POINT.search(text, start + max_chars)
+        if not found:
+            break
+        yield text[start : found.start()]
+        start = found.start()
+    yield text[start:]
+
+
+class Codec:
+    """Encodes and decodes texts by one vocabulary."""
+
+    def __init__(self, vocabulary: bytes):
+        self.cache = _piece_cache(vocabulary)
+        self.data, self.token_starts, self.lengths = _token_table(self.cache.ranks)
+
+    def _ids(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        pieces, counts = _pieces(texts)
+        packed = [self.cache[piece] for piece in pieces]
+        piece_ends = np.concatenate([[0], np.cumsum(np.fromiter(map(len, packed), np.int64, len(packed)) // 4)])
+        return np.frombuffer(b"".join(packed), dtype=np.int32), piece_ends[np.concatenate([[0], np.cumsum(counts)])]
+
+    def encode(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        """Token ids of all texts in a row, and the bounds of each text's ids."""
+        if len(texts) > 1 or len(texts[0]) <= STEP_CHARS:
+            return self._ids(texts)
+        ids = np.concatenate([self._ids([part])[0] for part in _cut(texts[0], STEP_CHARS)])
+        return ids, np.array([0, len(ids)])
+
+    def offsets(self, ids: np.ndarray, bounds: np.ndarray) -> np.ndarray:
+        """Byte position of every token in its text."""
+        stops = np.concatenate([[0], np.cumsum(self.lengths[ids])])
+        return stops[:-1] - np.repeat(stops[bounds[:-1]], np.diff(bounds))
+
+    def decode(self, ids: np.ndarray, offsets: np.ndarray) -> bytes:
+        """The bytes of one text: every token is copied to its offset."""
+        text = np.empty(int(offsets[-1] + self.lengths[ids[-1]]) if len(ids) else 0, np.uint8)
+        for start in range(0, len(ids), STEP_TOKENS):
+            part = ids[start : start + STEP_TOKENS]
+            first = int(offsets[start])
+            lengths = self.lengths[part]
+            size = int(lengths.sum())
+            sources = self.token_starts[part] - (offsets[start : start + STEP_TOKENS] - first)
+            text[first : first + size] = self.data[np.repeat(sources, lengths) + np.arange(size)]
+        return text.tobytes()
+
+    def round_trips(self, batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[list, np.ndarray, np.ndarray, list[bytes]]]:
+        """Encode batches of (id, text) and decode the result: ids of the rows, token ids, their bounds, decoded texts."""
+        for keys, texts in text_groups(batches, STEP_CHARS):
+            ids, bounds = self.encode(texts)
+            offsets = self.offsets(ids, bounds)
+            yield keys, ids, bounds, [self.decode(ids[a:b], offsets[a:b]) for a, b in zip(bounds, bounds[1:])]
+
 
-    return encode_batches
+@lru_cache(maxsize=1)
+def codec(vocabulary: bytes) -> Codec:
+    """The codec of a vocabulary, kept by a worker from task to task."""
+    return Codec(vocabulary)
 
 
 def encode(docs: DataFrame, vocabulary: bytes, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
@@ -279,32 +329,60 @@ def encode(docs: DataFrame, vocabulary: bytes, id_col: str = "doc_id", text_col:
     ``offsets`` holds the byte position of each token in the UTF-8 text.
     """
     shared = docs.sparkSession.sparkContext.broadcast(vocabulary)  # as large as the vocabulary
-    rows = docs.select(F.col(id_col).cast("long"), F.col(text_col))
-    return rows.mapInArrow(_encoder(shared), "id long, ids array<int>, offsets array<int>")
 
+    def encode_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        own = codec(shared.value)
+        for keys, texts in text_groups(batches, STEP_CHARS):
+            ids, bounds = own.encode(texts)
+            offsets = pa.array(own.offsets(ids, bounds), pa.int32())
+            bounds = pa.array(bounds, pa.int32())
+            columns = [pa.array(keys, pa.int64()), pa.ListArray.from_arrays(bounds, pa.array(ids)), pa.ListArray.from_arrays(bounds, offsets)]
+            yield pa.record_batch(columns, ["id", "ids", "offsets"])
 
-def _decoder(shared) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
-    def decode_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        data, token_starts, lengths = _token_table(parse_ranks(shared.value))
-        for batch in batches:
-            lists = batch.column("ids")
-            ids = lists.flatten().to_numpy(zero_copy_only=False)
-            offsets = batch.column("offsets").flatten().to_numpy(zero_copy_only=False)
-            bounds = lists.offsets.to_numpy().astype(np.int64)
-            bounds -= bounds[0]
-            sizes = np.concatenate([[0], np.cumsum(lengths[ids])])[bounds]
-            # Where each token goes: its offset within the text plus the text's start.
-            targets = offsets + np.repeat(sizes[:-1], np.diff(bounds))
-            source = np.repeat(token_starts[ids] - targets, lengths[ids]) + np.arange(sizes[-1])
-            texts = pa.Array.from_buffers(
-                pa.large_binary(), len(batch), [None, pa.py_buffer(sizes.astype(np.int64)), pa.py_buffer(data[source])]
-            )
-            yield pa.record_batch([batch.column("id"), lists, texts.cast(pa.binary())], ["id", "ids", "data"])
-
-    return decode_batches
+    rows = docs.select(F.col(id_col).cast("long"), F.col(text_col))
+    return rows.mapInArrow(encode_batches, "id long, ids array<int>, offsets array<int>")
 
 
 def decode(encoded: DataFrame, vocabulary: bytes) -> DataFrame:
     """UTF-8 bytes of every encoded row: (id, ids, data)."""
     shared = encoded.sparkSession.sparkContext.broadcast(vocabulary)
-    return encoded.select("id", "ids", "offsets").mapInArrow(_decoder(shared), "id long, ids array<int>, data binary")
+
+    def decode_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        own = codec(shared.value)
+        for part in (batch.slice(start, 256) for batch in batches for start in range(0, batch.num_rows, 256)):
+            pairs = zip(part.column("ids"), part.column("offsets"))
+            data = [own.decode(*[np.asarray(values.values, dtype=np.int64) for values in pair]) for pair in pairs]
+            yield pa.record_batch([part.column("id"), part.column("ids"), pa.array(data, pa.binary())], ["id", "ids", "data"])
+
+    return encoded.select("id", "ids", "offsets").mapInArrow(decode_batches, "id long, ids array<int>, data binary")
+
+
+def encode_and_decode(docs: DataFrame, vocabulary: bytes, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+    """Encode every text and decode the result in the same task: (id, ids, data)."""
+    shared = docs.sparkSession.sparkContext.broadcast(vocabulary)
+
+    def convert(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for keys, ids, bounds, data in codec(shared.value).round_trips(batches):
+            lists = pa.ListArray.from_arrays(pa.array(bounds, pa.int32()), pa.array(ids))
+            yield pa.record_batch([pa.array(keys, pa.int64()), lists, pa.array(data, pa.binary())], ["id", "ids", "data"])
+
+    return docs.select(F.col(id_col).cast("long"), F.col(text_col)).mapInArrow(convert, "id long, ids array<int>, data binary")
+
+
+def digests(docs: DataFrame, vocabulary: bytes, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+    """What tells two encodings apart: (id, n_tokens, ids_sha256, decoded_sha256).
+
+    The first digest is that of the ids as little-endian 32-bit integers, the
+    second that of the decoded bytes.
+    """
+    shared = docs.sparkSession.sparkContext.broadcast(vocabulary)
+
+    def summarise(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for keys, ids, bounds, data in codec(shared.value).round_trips(batches):
+            of_ids = [hashlib.sha256(ids[a:b].astype("<u4").tobytes()).hexdigest() for a, b in zip(bounds, bounds[1:])]
+            columns = [pa.array(keys, pa.int64()), pa.array(np.diff(bounds), pa.int64()), pa.array(of_ids, pa.string())]
+            columns.append(pa.array([hashlib.sha256(text).hexdigest() for text in data], pa.string()))
+            yield pa.record_batch(columns, ["id", "n_tokens", "ids_sha256", "decoded_sha256"])
+
+    rows = docs.select(F.col(id_col).cast("long"), F.col(text_col))
+    return rows.mapInArrow(summarise, "id long, n_tokens long, ids_sha256 string, decoded_sha256 string")

@@ -25,16 +25,17 @@ from pyspark.sql import functions as F
 
 from memoflow.llm.batches import text_groups
 from memoflow.llm.checkpoints import checkpointed
-from memoflow.llm.linking import candidate_links, connected_components, lookup_join, meet, spanning_links
+from memoflow.llm.linking import candidate_links, connected_components, exact_links, lookup_join, spanning_links
 
 SHINGLE_WORDS = 5
 SIMILARITY_PERCENT = 75
 HASHES = 128
-# Each tree sorts by 8 hashes of 2 bytes and asks for at least 4 in common.  A
+# Each tree sorts by 6 hashes of 2 bytes and asks for at least 4 in common.  A
 # pair at the limit shares 4 with probability 0.32, so all 24 trees miss it once
-# in 10,000 times.
+# in 10,000 times; where many documents share 4, all 6 are asked for and one in
+# 100 such pairs is missed.
 TREES = 24
-MIN_PREFIX_BYTES, KEY_BYTES = 8, 16
+MIN_PREFIX_BYTES, KEY_BYTES = 8, 12
 # One bit per hash: pairs at the limit differ in 16 of 128 bits on average.
 MAX_SKETCH_DISTANCE = 34
 BLOCK_SHINGLES = 2_000_000
@@ -128,10 +129,8 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     candidates = candidate_links(distinct.select("id", keys.alias("keys"), "sketch"), MIN_PREFIX_BYTES, MAX_SKETCH_DISTANCE)
     groups = connected_components(candidates)
 
-    weighted = groups.join(distinct.select("id", F.col("n_shingles").alias("weight")), "id")
-    tasks = meet(weighted, BLOCK_SHINGLES)
-    links = tasks.join(texts, "id").select("task", "id", "text").groupBy("task").applyInArrow(_exact_links, "a long, b long")
-    components = connected_components(links)
+    weighted = groups.join(distinct.select("id", F.col("n_shingles").alias("weight")), "id").withColumnRenamed("component", "group")
+    components = connected_components(exact_links(weighted, texts, _exact_links, BLOCK_SHINGLES))
 
     classes = classes.join(components.withColumnRenamed("id", "class_id"), "class_id", "left")
     classes = checkpointed(classes.select("set_key", "copies", F.coalesce("component", "class_id").alias("component_id")))

@@ -7,12 +7,9 @@ environment variable ``TOKENIZER_DIR`` names.
 
 from __future__ import annotations
 
-import hashlib
 import os
-from collections.abc import Iterator
 from pathlib import Path
 
-import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -31,22 +28,10 @@ def vocabulary(name: str) -> bytes:
     return Path(os.environ["TOKENIZER_DIR"], name).read_bytes()
 
 
-def _token_digests(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        lists = batch.column("ids")
-        ids = lists.flatten().to_numpy(zero_copy_only=False).astype("<u4")
-        bounds = lists.offsets.to_numpy() - lists.offsets[0].as_py()
-        digests = [hashlib.sha256(ids[a:b].tobytes()).hexdigest() for a, b in zip(bounds, bounds[1:])]
-        decoded = [hashlib.sha256(data.as_buffer()).hexdigest() for data in batch.column("data")]
-        columns = [batch.column("id"), pa.array(bounds[1:] - bounds[:-1], pa.int64()), pa.array(digests, pa.string()), pa.array(decoded, pa.string())]
-        yield pa.record_batch(columns, ["doc_id", "n_tokens", "ids_sha256", "decoded_sha256"])
-
-
 def encoded_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Byte-level BPE of every document: token count, and digests of the ids and of the decoded text."""
-    ranks = vocabulary("byte_bpe_multi_50k.tiktoken")
-    decoded = byte_bpe.decode(byte_bpe.encode(_table(spark, tables_dir, "documents"), ranks), ranks)
-    return decoded.mapInArrow(_token_digests, "doc_id long, n_tokens long, ids_sha256 string, decoded_sha256 string")
+    found = byte_bpe.digests(_table(spark, tables_dir, "documents"), vocabulary("byte_bpe_multi_50k.tiktoken"))
+    return found.withColumnRenamed("id", "doc_id")
 
 
 def _span_summary(found: DataFrame, kinds: tuple[str, ...]) -> DataFrame:

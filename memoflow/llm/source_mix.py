@@ -3,21 +3,21 @@
 1. Each source gets a target: its share, by weight, of all words.  A source can
    be repeated at most three times; what it can't fill goes to the others by
    weight.
-2. A schedule of equal slots is drawn up.  The points of the van der Corput
-   sequence, one per slot, are mapped through the cumulative targets to a
-   source, so every stretch of the schedule holds the sources in proportion.
-   The slots of each source are ranked.
-3. The documents of each source are shuffled by a hash and cut into blocks of
-   as many words as a slot takes.  The block of a rank fills the slot of that
-   rank; after the last block the source starts again.  Where rounding leaves a
-   source a slot short, its last block joins a slot of another source, so even a
-   source of one word gets its target.
+2. A schedule of slots is drawn up, each about as long as a training sequence.
+   The points of the van der Corput sequence are mapped through the cumulative
+   targets to a source, so every stretch of the schedule holds the sources in
+   proportion.  The slots of each source are ranked.  Even a source of one word
+   has a slot.
+3. The documents of each source are shuffled by a hash and cut into equal blocks,
+   one per slot; after its last document a source starts again.  The block of a
+   rank fills the slot of that rank: what is in no slot is not taken.
 
 Sizes are counts of words (runs of characters other than blank and tab to
 carriage return); a null text has none.  Documents without words take no part.
 A null source is a source of its own.  Rows with equal ids are mixed as
-separate documents of that id.  Results depend on the rows alone, so reruns
-agree.  All work is done by SQL functions.
+separate documents of that id; a very long document spans several slots.
+Results depend on the rows alone, so reruns agree.  An empty table gives an empty
+mix.  All work is done by SQL functions.
 """
 
 from __future__ import annotations
@@ -28,7 +28,7 @@ from pyspark.sql import functions as F
 from memoflow.llm.checkpoints import checkpointed
 
 MAX_REPEATS = 3
-BLOCK_WORDS = 64
+BLOCK_WORDS = 2048
 # Running totals are built from this many parts per source, so that no task
 # has to order a whole source.
 PARTS = 4096
@@ -81,58 +81,64 @@ def _running_total(rows: DataFrame, value: str, order: list[str], total: str) ->
     return rows.join(parts, ["source_no", "part"]).withColumn(total, F.col("part_start") + inside).drop("part_start", "part")
 
 
-def slot_schedule(targets: DataFrame, words: int, block_words: int = BLOCK_WORDS) -> tuple[DataFrame, int]:
-    """The schedule for ``words`` words in all: (source_no, rank, slot), and the words per slot."""
-    bits = max((words // block_words).bit_length() - 1, 0)
-    slots = 1 << bits
-    # The first 2^n van der Corput points are the multiples of 1 / 2^n, in the
-    # order of their reversed bits: a source's points are one range of multiples.
-    by_number = Window.orderBy("source_no")
-    share_end = F.try_divide(F.sum("target").over(by_number), F.sum("target").over(Window.partitionBy()))
-    ends = targets.select("source_no", F.round(share_end * slots).cast("long").alias("stop"))
-    ends = ends.withColumn("start", F.coalesce(F.lag("stop").over(by_number), F.lit(0)))
-    chunks = ends.where("start < stop").select("source_no", "stop", F.explode(F.expr(f"sequence(start, stop - 1, {CHUNK}L)")).alias("start"))
+def slot_schedule(targets: DataFrame, block_words: int = BLOCK_WORDS) -> DataFrame:
+    """The schedule, a row per slot: (source_no, rank, slot); ``slot`` gives the order."""
+    # Each source has one range of numbers.  Read as binary fractions, their reversed
+    # digits are the places of these numbers in the van der Corput sequence.
+    stop = F.sum("slots").over(Window.orderBy("source_no"))
+    digits = F.length(F.bin(F.sum("slots").over(Window.partitionBy())))
+    ranges = targets.withColumn("slots", slot_count(block_words)).where("slots > 0")
+    ranges = ranges.select("source_no", stop.alias("stop"), (stop - F.col("slots")).alias("start"), digits.alias("digits"))
+    chunks = ranges.select("source_no", "digits", "stop", F.explode(F.expr(f"sequence(start, stop - 1, {CHUNK}L)")).alias("start"))
     points = chunks.repartition("source_no", "start").select(
-        "source_no", F.explode(F.expr(f"sequence(start, least(start + {CHUNK}L, stop) - 1)")).alias("point")
+        "source_no", "digits", F.explode(F.expr(f"sequence(start, least(start + {CHUNK}L, stop) - 1)")).alias("point")
     )
-    reversed_bits = F.reverse(F.lpad(F.bin("point"), max(bits, 1), "0"))
-    schedule = points.select("source_no", F.conv(reversed_bits, 2, 10).cast("long").alias("slot"), F.lit(1).alias("one"))
-    schedule = schedule.withColumn("part", F.expr(f"slot div {max(slots // PARTS, 1)}"))
-    ranked = _running_total(schedule, "one", ["slot"], "rank").select("source_no", "rank", "slot")
-    return ranked, -(-words // slots)
+    reversed_digits = F.reverse(F.lpad(F.bin("point"), F.col("digits"), F.lit("0")))
+    schedule = points.select("source_no", "digits", F.conv(reversed_digits, 2, 10).cast("long").alias("slot"), F.lit(1).alias("one"))
+    schedule = schedule.withColumn("part", F.expr(f"cast(slot / pow(2, digits) * {PARTS} as int)"))
+    return _running_total(schedule, "one", ["slot"], "rank").select("source_no", "rank", "slot")
 
 
-def mix(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", source_col: str = "source", block_words: int = BLOCK_WORDS) -> tuple[DataFrame, DataFrame]:
-    """Mix all documents.
+def slot_count(block_words: int) -> Column:
+    """Number of slots of a source with a ``target``."""
+    slots = F.greatest(F.lit(1), F.round(F.col("target") / block_words))
+    return F.when(F.round("target") > 0, slots).otherwise(0).cast("long")
+
 
-    Returns every document with its place in its source, (id, source, size,
-    source_no, source_size, target, place), and the mix itself, one row per
-    piece of a document in a slot: (slot, source_no, place, id, first_word,
-    words).  ``place`` tells documents of a source with words apart.
+def placed_documents(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", source_col: str = "source") -> tuple[DataFrame, DataFrame]:
+    """Every document with its place in its shuffled source, and the sources' targets.
+
+    Returns (id, source, size, source_no, source_size, target, place) and the rows of
+    ``source_targets``.  ``place`` is the number of words before the document.
     """
     sizes = docs.select(F.col(id_col).alias("id"), F.col(source_col).alias("source"), word_count(F.col(text_col)).alias("size"))
     sizes = checkpointed(sizes)
     targets = checkpointed(source_targets(sizes))
-    words = int(sizes.agg(F.coalesce(F.sum("size"), F.lit(0))).first()[0])
-
-    numbered = sizes.join(targets, sizes["source"].eqNullSafe(targets["source"])).drop(targets["source"])
+    numbered = sizes.join(F.broadcast(targets), sizes["source"].eqNullSafe(targets["source"])).drop(targets["source"])  # a row per source
     shuffled = numbered.withColumn("hash", F.xxhash64(F.lit("mix"), "id"))
     shuffled = shuffled.withColumn("part", F.expr(f"pmod(hash, {PARTS})"))
-    placed = checkpointed(_running_total(shuffled, "size", ["hash", "id", "size"], "place").drop("hash"))
+    return checkpointed(_running_total(shuffled, "size", ["hash", "id", "size"], "place").drop("hash")), targets
 
-    schedule, slot_words = slot_schedule(targets, words, block_words)
+
+def fill_slots(placed: DataFrame, schedule: DataFrame, block_words: int = BLOCK_WORDS) -> DataFrame:
+    """The mix, a row per piece of a document in a slot: (slot, source_no, place, id, first_word, words)."""
     repeats = F.explode(F.sequence(F.lit(0), F.lit(MAX_REPEATS - 1))).alias("repeat")
-    runs = placed.where("size > 0").select("id", "source_no", "place", "size", "source_size", "target", repeats)
+    runs = placed.where("size > 0").withColumn("slots", slot_count(block_words)).where("slots > 0")
+    taken_words = F.round("target").cast("long")
+    runs = runs.select("*", repeats, F.ceil(taken_words / F.col("slots")).alias("width"))
     runs = runs.withColumn("start", F.col("place") + F.col("repeat") * F.col("source_size"))
-    runs = runs.withColumn("stop", F.least(F.col("start") + F.col("size"), F.round("target").cast("long"))).where("start < stop")
-    ranks = F.explode(F.expr(f"sequence(start div {slot_words}, (stop - 1) div {slot_words})"))
-    pieces = runs.withColumn("rank", ranks)
-    first = F.greatest(F.col("start"), F.col("rank") * slot_words)
-    last = F.least(F.col("stop"), (F.col("rank") + 1) * slot_words)
+    runs = runs.withColumn("stop", F.least(F.col("start") + F.col("size"), taken_words)).where("start < stop")
+    pieces = runs.withColumn("rank", F.explode(F.expr("sequence(start div width, (stop - 1) div width)")))
+    first = F.greatest(F.col("start"), F.col("rank") * F.col("width"))
+    last = F.least(F.col("stop"), (F.col("rank") + 1) * F.col("width"))
     pieces = pieces.select("source_no", "rank", "place", "id", (first - F.col("start")).alias("first_word"), (last - first).alias("words"))
-    shared_slot = F.pmod(F.xxhash64("source_no", "rank"), F.lit(max(words // max(slot_words, 1), 1)))
-    mixed = pieces.join(schedule, ["source_no", "rank"], "left").withColumn("slot", F.coalesce("slot", shared_slot))
-    return placed, mixed.select("slot", "source_no", "place", "id", "first_word", "words")
+    return pieces.join(schedule, ["source_no", "rank"]).select("slot", "source_no", "place", "id", "first_word", "words")
+
+
+def mix(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", source_col: str = "source", block_words: int = BLOCK_WORDS) -> tuple[DataFrame, DataFrame]:
+    """Mix all documents: the rows of ``placed_documents`` and those of ``fill_slots``."""
+    placed, targets = placed_documents(docs, id_col, text_col, source_col)
+    return placed, fill_slots(placed, slot_schedule(targets, block_words), block_words)
 
 
 def words_taken(placed: DataFrame, mixed: DataFrame) -> DataFrame:
@@ -144,18 +150,22 @@ def words_taken(placed: DataFrame, mixed: DataFrame) -> DataFrame:
 
 
 def mixed_documents(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", source_col: str = "source") -> DataFrame:
-    """The documents of the mix, whole and with all their columns.
+    """The documents of the mix in the order of their slots, whole and with all their columns.
 
     A document comes once for every time the mix takes its first word: up to
     three times, or not at all where its source has more than its target.
     Rows that share an id share its repeats evenly.
     """
     placed, mixed = mix(docs, id_col, text_col, source_col)
-    starts = mixed.where("first_word = 0").groupBy(F.col("id").alias("mixed_id")).agg(F.count("*").alias("starts"))
+    slots = [F.count("*").alias("starts"), F.min("slot").alias("first"), F.max("slot").alias("last"), F.sum("slot").alias("slot_sum")]
+    starts = mixed.where("first_word = 0").groupBy(F.col("id").alias("mixed_id")).agg(*slots)
     rows = placed.groupBy(F.col("id").alias("placed_id")).agg(F.count("*").alias("rows"))
     copies = starts.join(rows, F.col("mixed_id") == F.col("placed_id"))
-    copies = copies.select("mixed_id", F.sequence(F.lit(1), F.round(F.col("starts") / F.col("rows")).cast("int")).alias("copies"))
-    copies = copies.where("element_at(copies, -1) >= 1")
+    copies = copies.withColumn("copies", F.round(F.col("starts") / F.col("rows")).cast("int")).where("copies >= 1")
+    # Of at most three slots, the middle one is what the others leave of the sum.
+    between = F.when(F.col("starts") > 2, (F.col("slot_sum") - F.col("first") - F.col("last")) / (F.col("starts") - 2))
+    in_order = F.when(F.col("copy") == 1, F.col("first")).when(F.col("copy") == F.col("copies"), F.col("last")).otherwise(between)
+    copies = copies.withColumn("copy", F.explode(F.sequence(F.lit(1), F.col("copies")))).select("mixed_id", in_order.cast("long").alias("mixed_slot"))
     names = docs.columns
-    joined = docs.join(copies, docs[id_col] == copies["mixed_id"])
-    return joined.select(*[docs[name] for name in names], F.explode("copies")).select(*names)
+    joined = docs.join(copies, docs[id_col] == copies["mixed_id"]).select(*[docs[name] for name in names], copies["mixed_slot"])
+    return joined.repartitionByRange("mixed_slot").sortWithinPartitions("mixed_slot").select(*names)
