@@ -2,6 +2,8 @@
 
 Each stage takes (spark, docs, tables_dir) and works on all documents that the
 stage before it kept.  All stages but the last return the columns of ``docs``.
+Null and empty texts fail the quality rules; very long texts stay whole; an empty
+table gives an empty corpus.
 """
 
 from __future__ import annotations
@@ -12,7 +14,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from memoflow.llm import byte_bpe, near_duplicates, personal_data, quality_rules, source_mix
-from memoflow.llm.checkpoints import checkpoint_folder
+from memoflow.llm.checkpoints import checkpoint_folder, checkpointed
+from memoflow.llm.linking import sent_if_small
 from memoflow.llm.queries import vocabulary
 
 
@@ -24,9 +27,20 @@ def keep_good_quality(spark: SparkSession, docs: DataFrame, tables_dir: str) ->
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Keep one document of each near-duplicate group, the one with the smallest id."""
-    copies = near_duplicates.near_duplicates(docs).where(~F.col("kept")).select("id")
-    return docs.join(copies, docs["doc_id"] == copies["id"], "left_anti")
+    """Keep one document of each near-duplicate group, the one with the smallest id.
+
+    Rows that repeat both id and text count once.  Rows that share an id or have
+    none, but differ in text, are separate documents.
+    """
+    ids = docs.groupBy("doc_id").agg(F.count("*").alias("rows"))
+    shared = checkpointed(ids.where("doc_id is null or rows > 1").select(F.col("doc_id").alias("shared_id"), F.lit(True).alias("is_shared")))
+    marked = docs.join(sent_if_small(shared), docs["doc_id"].eqNullSafe(shared["shared_id"]), "left")
+    columns = [docs[name] for name in docs.columns]
+    own = marked.where("is_shared is null").select(*columns, docs["doc_id"].cast("long").alias("row_key"))
+    others = marked.where("is_shared").select(*columns, F.xxhash64(docs["doc_id"], docs["text"]).alias("row_key"))
+    keyed = own.unionByName(others.dropDuplicates(["doc_id", "text"]))
+    copies = near_duplicates.near_duplicates(keyed, "row_key").where(~F.col("kept")).select(F.col("id").alias("row_key"))
+    return keyed.join(sent_if_small(checkpointed(copies)), "row_key", "left_anti").select(*docs.columns)
 
 
 def mask_personal_data(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
@@ -43,7 +57,7 @@ def mix_sources(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFr
 def encode_texts(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Token ids of every document, checked by decoding them: (doc_id, n_tokens, ids, text)."""
     ranks = vocabulary("byte_bpe_multi_50k.tiktoken")
-    decoded = byte_bpe.decode(byte_bpe.encode(docs, ranks), ranks)
+    decoded = byte_bpe.encode_and_decode(docs, ranks)
     return decoded.select(F.col("id").alias("doc_id"), F.size("ids").cast("long").alias("n_tokens"), "ids", F.col("data").cast("string").alias("text"))
 
 
