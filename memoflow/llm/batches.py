@@ -2,10 +2,23 @@
 
 from __future__ import annotations
 
+import re
 from collections.abc import Iterator
 
 import pyarrow as pa
 
+# White space after another character; Python's \s also holds four control characters.
+CUT_POINT = re.compile(r"(?<=[^\s\x1c-\x1f])[^\S\x1c-\x1f]")
+
+
+def parts_of_text(text: str, min_chars: int) -> Iterator[str]:
+    """Parts of a text, each cut at the first white space after ``min_chars`` characters."""
+    start = 0
+    while len(text) - start > min_chars and (found := CUT_POINT.search(text, start + min_chars)):
+        yield text[start : found.start()]
+        start = found.start()
+    yield text[start:]
+
 
 def text_groups(batches: Iterator[pa.RecordBatch], max_chars: int = 2_000_000) -> Iterator[tuple[list, list[str]]]:
     """Split batches of (id, text) into lists of whole texts of bounded total length.

@@ -18,7 +18,6 @@ from __future__ import annotations
 import base64
 import hashlib
 import heapq
-import re
 from array import array
 from collections.abc import Iterator
 from functools import lru_cache
@@ -30,7 +29,7 @@ import tiktoken
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from memoflow.llm.batches import text_groups
+from memoflow.llm.batches import parts_of_text, text_groups
 
 # Symbol classes.  A space is one of three: inside or at the end of white space
 # that runs on, a single blank that the next run takes along, or another white
@@ -44,8 +43,6 @@ CACHED_PIECES = 500_000
 LONG_PIECE = 100
 # Characters encoded and tokens decoded in one step.
 STEP_CHARS = 500_000
-# White space after another character; Python's \s also holds four control characters.
-CUT_POINT = re.compile(r"(?<=[^\s\x1c-\x1f])[^\S\x1c-\x1f]")
 STEP_TOKENS = 100_000
 
 
@@ -259,18 +256,6 @@ def _token_table(ranks: dict[bytes, int]) -> tuple[np.ndarray, np.ndarray, np.nd
     return np.frombuffer(b"".join(tokens), dtype=np.uint8), np.cumsum(lengths) - lengths, lengths
 
 
-def _cut(text: str, max_chars: int) -> Iterator[str]:
-    """Parts of a text, cut between other characters and white space, where every piece ends."""
-    start = 0
-    while len(text) - start > max_chars:
-        found = CUT_POINT.search(text, start + max_chars)
-        if not found:
-            break
-        yield text[start : found.start()]
-        start = found.start()
-    yield text[start:]
-
-
 class Codec:
     """Encodes and decodes texts by one vocabulary."""
 
@@ -288,7 +273,7 @@ class Codec:
         """Token ids of all texts in a row, and the bounds of each text's ids."""
         if len(texts) > 1 or len(texts[0]) <= STEP_CHARS:
             return self._ids(texts)
-        ids = np.concatenate([self._ids([part])[0] for part in _cut(texts[0], STEP_CHARS)])
+        ids = np.concatenate([self._ids([part])[0] for part in parts_of_text(texts[0], STEP_CHARS)])
         return ids, np.array([0, len(ids)])
 
     def offsets(self, ids: np.ndarray, bounds: np.ndarray) -> np.ndarray:

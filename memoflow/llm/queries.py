@@ -13,7 +13,20 @@ from pathlib import Path
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from memoflow.llm import byte_bpe, language_crf, near_duplicates, near_vectors, personal_data, piece_counts, quality_rules, secret_scan, source_mix
+from memoflow.llm import (
+    byte_bpe,
+    fill_middle,
+    language_crf,
+    near_duplicates,
+    near_vectors,
+    personal_data,
+    piece_counts,
+    quality_rules,
+    secret_scan,
+    source_mix,
+    whitening,
+    word_bpe,
+)
 from memoflow.llm.spans import count_kind, digest_of_kinds, spans_text
 
 TOKEN_LIMIT = 4096
@@ -100,3 +113,29 @@ def judged_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
 def deduplicated_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Near-duplicate group of every document."""
     return near_duplicates.near_duplicates(_table(spark, tables_dir, "documents")).withColumnRenamed("id", "doc_id")
+
+
+def word_encoded_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """BPE with word ends of every document: token count, and digests of the ids and of the decoded text."""
+    found = word_bpe.digests(_table(spark, tables_dir, "documents"), vocabulary("word_bpe_49k.json"))
+    return found.withColumnRenamed("id", "doc_id")
+
+
+def whitened_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Whitened components of every embedding."""
+    return whitening.whitened(_table(spark, tables_dir, "embeddings")).withColumnRenamed("id", "vec_id")
+
+
+def middle_filling_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Fill-in-the-middle form of every document, with digests of the example and of the text restored from it."""
+    found = fill_middle.fill_in_middle(_table(spark, tables_dir, "documents"))
+    restored = fill_middle.restored(F.col("output"), F.col("form"))
+    return found.select(
+        F.col("id").alias("doc_id"),
+        "n",
+        "form",
+        "prefix_chars",
+        "middle_chars",
+        F.sha2("output", 256).alias("output_sha256"),
+        F.sha2(restored, 256).alias("restored_sha256"),
+    )
