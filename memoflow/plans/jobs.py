@@ -179,7 +179,8 @@ def _audit_path(target: PublishedDataset) -> str:
     return f"{target.root}/_audit"
 
 
-def _write_audit(spark: SparkSession, target: PublishedDataset, counts: DataFrame, action: str) -> None:
+def write_audit(target: PublishedDataset, counts: DataFrame, action: str) -> None:
+    """Append a record per shard (shard, row_count) to the audit of publish runs."""
     now = dt.datetime.now(dt.timezone.utc)
     counts.select(
         F.lit(now).cast("timestamp").alias("published_at"),
@@ -237,11 +238,11 @@ def publish_ready_shards(
     n_rows = rows.count()
     if n_rows:
         target.write_files(rows)
-        _write_audit(spark, target, counts, "publish")
+        write_audit(target, counts, "publish")
     if force and plan is not None:
         unchanged = plan.where(F.col("action") == "unchanged").select("shard", "row_count")
         if not unchanged.isEmpty():
-            _write_audit(spark, target, unchanged, "unchanged")
+            write_audit(target, unchanged, "unchanged")
     if not keep:
         store.retire(released)
     # The checkpointed rows are exactly what the files hold; returning them

@@ -113,7 +113,11 @@ class ShardStore:
         return parquet_file_health(self.spark, self.root).where(F.col("error").isNotNull())
 
     def damaged(self, shards: DataFrame) -> DataFrame:
-        """Which of the named shards have a file that can't be read completely: shard, path, error."""
+        """Shards with a file that can't be read: shard, path, error.
+
+        Every file's footer is read, since a file that can't be opened shows no rows to
+        ask for; all pages are read for the named shards only.
+        """
         from memoflow.sources.files import file_health, parquet_files
 
         self.finish_commits()
@@ -121,7 +125,9 @@ class ShardStore:
             return self.spark.createDataFrame([], "shard string, path string, error string")
         shard = F.url_decode(F.regexp_extract("path", r"/shard=([^/]+)/", 1))
         files = parquet_files(self.spark, self.root).withColumn("shard", shard)
-        health = file_health(files.join(shards.select("shard").distinct(), "shard", "left_semi"), whole=True)
+        named = shards.select("shard").distinct()
+        health = file_health(files.join(named, "shard", "left_semi"), whole=True)
+        health = health.unionByName(file_health(files.join(named, "shard", "left_anti")))
         return health.where(F.col("error").isNotNull()).select(shard.alias("shard"), "path", "error")
 
     def read_intact(self, damaged: DataFrame) -> DataFrame:
@@ -136,7 +142,9 @@ class ShardStore:
             return written if written is not None else self.spark.createDataFrame([], SHARD_SCHEMA)
         if written is None:
             return self.base
-        shadowed = self.written_rows().select("shard").distinct()
+        # By their folders: a shard whose file broke must not show its old rows again.
+        folder = F.url_decode(F.regexp_extract("folder", r"shard=(.*)", 1))
+        shadowed = self._files(self.root).select(folder.alias("shard")).distinct()
         return written.unionByName(self.base.join(shadowed, "shard", "left_anti"))
 
     def retired(self) -> DataFrame:

@@ -11,8 +11,10 @@ page, which also finds damaged payloads behind a sound footer.
 from __future__ import annotations
 
 import sys
+from functools import reduce
 
 import pandas as pd
+from pyarrow import fs as pafs
 from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -44,6 +46,37 @@ def _check(batches, whole=False):
         yield pd.DataFrame({"path": pdf["path"], "length": pdf["length"], "error": errors})
 
 
+def listed_files(spark: SparkSession, root: str, levels: int = 2) -> DataFrame:
+    """Every file up to ``levels`` folders deep, empty ones too: name (relative to ``root``), path, length.
+
+    Spark's file sources leave out empty files.  Folders are listed by tasks, so no list
+    of files passes through the driver.  Raises when ``root`` can't be listed.
+    """
+    from memoflow.sinks.commits import file_system
+
+    filesystem, top = file_system(root)
+    filesystem.get_file_info(pafs.FileSelector(top))  # fails here, not in a task
+    base = root.rstrip("/")
+
+    def entries(batches):
+        filesystem, top = file_system(base)
+        for pdf in batches:
+            for folder in pdf["name"]:
+                found = filesystem.get_file_info(pafs.FileSelector(f"{top}/{folder}".rstrip("/")))
+                names = [f"{folder}/{info.base_name}".lstrip("/") for info in found]
+                sizes = [None if info.type == pafs.FileType.Directory else info.size for info in found]
+                yield pd.DataFrame({"name": pd.Series(names, dtype=object), "length": pd.Series(sizes, dtype="Int64")})
+
+    level = spark.createDataFrame([("",)], "name string")
+    files = []
+    for _ in range(levels):
+        level = level.mapInPandas(entries, "name string, length long").checkpoint(eager=True)
+        files.append(level.where(F.col("length").isNotNull()))
+        level = level.where(F.col("length").isNull()).select("name").repartition(spark.sparkContext.defaultParallelism)
+    found = reduce(DataFrame.unionByName, files)
+    return found.select("name", F.concat(F.lit(base + "/"), "name").alias("path"), "length")
+
+
 def parquet_files(spark: SparkSession, root: str) -> DataFrame:
     """Path and length of every ``*.parquet`` file under ``root``."""
     return (
