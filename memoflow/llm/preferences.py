@@ -7,8 +7,9 @@ loss (the assistant's turns) or are masked.
 
 A null conversation counts as empty, a null role or text as an empty string
 (two nulls in the same turn agree).  Equal conversations give two empty
-completions.  Role markers inside a text are broken up, so a text can't end
-its own turn.  All work is done by SQL functions.
+completions.  Marker signs inside a role or a text are escaped, so neither can end
+its own turn or start another; ``unescaped`` gives the original back.  Repeated rows
+and ids are formatted each on their own.  All work is done by SQL functions.
 """
 
 from __future__ import annotations
@@ -21,12 +22,23 @@ OPEN, CLOSE, END = "<|", "|>", "<|end|>\n"
 ASSISTANT = "assistant"
 
 
+def escaped(value: Column) -> Column:
+    """Text without marker signs; null counts as empty."""
+    value = F.replace(F.coalesce(value, F.lit("")), F.lit("\\"), F.lit("\\\\"))
+    return F.replace(F.replace(value, F.lit(OPEN), F.lit("<\\|")), F.lit(CLOSE), F.lit("|\\>"))
+
+
+def unescaped(value: Column) -> Column:
+    """The original of an escaped text."""
+    return F.regexp_replace(value, r"\\([\\|>])", "$1")
+
+
 def _marker(role: Column) -> Column:
-    return F.concat(F.lit(OPEN), F.coalesce(role, F.lit("")), F.lit(CLOSE + "\n"))
+    return F.concat(F.lit(OPEN), escaped(role), F.lit(CLOSE + "\n"))
 
 
 def _content(text: Column) -> Column:
-    return F.concat(F.replace(F.coalesce(text, F.lit("")), F.lit(OPEN), F.lit("< |")), F.lit(END))
+    return F.concat(escaped(text), F.lit(END))
 
 
 def render(turns: Column) -> Column:

@@ -70,6 +70,7 @@ class WordBpe:
         self.edges: dict[str, tuple[list, list]] = {}
         self.followers: defaultdict[str, dict[str, bool]] = defaultdict(dict)
         self.cache: dict[str, array] = {}
+        self.word_ids: dict[str, array] = {}
         self.matches = ahocorasick.Automaton()
         for token in self.ids:
             self.matches.add_word(token, token)
@@ -172,8 +173,14 @@ class WordBpe:
         """Work out the token ids of new runs."""
         if len(self.cache) + len(runs) > CACHED_RUNS:
             self.cache.clear()
+            self.word_ids.clear()  # there are no more words than runs, or few
         for run, words in self._words(runs):
-            self.cache[run] = array("i", [self.ids[token] for word in words for token in self.word_tokens(word)])
+            ids = self.cache[run] = array("i")
+            for word in words:
+                found = self.word_ids.get(word)
+                if found is None:
+                    found = self.word_ids[word] = array("i", [self.ids[token] for token in self.word_tokens(word)])
+                ids.extend(found)
 
     def encode(self, text: str) -> array:
         """Token ids of a text."""
