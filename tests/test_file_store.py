@@ -66,6 +66,37 @@ def test_publish_all_outcomes_and_again(spark, scratch):
     assert again.where("outcome = 'published'").count() == 0 and again.count() == 3
 
 
+def test_process_fills_rows_beside_damaged_shards(spark, scratch):
+    shards, _ = store(scratch)
+    names = ["x/one", None, "x/none", "x/empty", "x//one", "x/"]
+    for first in (0, 2, 4):
+        write_rows(f"{shards}/shard_0010/part-{first}.parquet", [20 + first, 20 + first], [None, None], audio_path=pa.array(names[first : first + 2], pa.string()))
+    write_rows(f"{shards}/shard_0004/part-0.parquet", [7, 8], [None, None], audio_path=pa.array(["x/one"] * 2))
+    os.makedirs(f"{scratch}/media/x")
+    Path(f"{scratch}/media/x/one").write_bytes(b"one")
+    Path(f"{scratch}/media/x/empty").touch()
+    before = {path: path.read_bytes() for path in Path(shards).rglob("*.parquet")}
+    report = file_store.process_from_files(spark, shards, f"{scratch}/media")
+    statuses = {"/".join(r["path"].split("/")[-2:]): r["statuses"] for r in report.collect()}
+    assert statuses == {
+        "shard_0001/part-0.parquet": ["already"] * 2,
+        "shard_0002/part-0.parquet": ["already", "missing"],
+        "shard_0003/part-0.parquet": ["already"] * 2,
+        "shard_0004/part-0.parquet": None,
+        "shard_0004/part-1.parquet": None,
+        "shard_0010/part-0.parquet": ["processed", "no_path"],
+        "shard_0010/part-2.parquet": ["missing", "failed"],
+        "shard_0010/part-4.parquet": ["missing"] * 2,
+    }
+    assert [os.path.basename(r["path"]) for r in report.where("error is not null").collect()] == ["part-1.parquet"]
+    changed = [path for path, content in before.items() if path.read_bytes() != content]
+    assert [path.name for path in changed] == ["part-0.parquet"] and pq.read_schema(changed[0]).names == pq.read_schema(f"{shards}/shard_0001/part-0.parquet").names
+    filled = [r for r in file_store.processed_rows(report).collect() if r["status"] == "processed"]
+    assert [(r["recording_id"], bytes(r["audio"]), bytes(r["audio_original"])) for r in filled] == [(20, b"fLaCone", b"one")]
+    again = file_store.process_from_files(spark, shards, f"{scratch}/media")
+    assert again.where("array_contains(statuses, 'processed')").isEmpty()
+
+
 def test_repair_keeps_rows_and_damaged_files(spark, scratch):
     _, published = store(scratch)
     report = {r["file"]: r for r in file_store.repair_published_folder(spark, published).collect()}
