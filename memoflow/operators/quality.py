@@ -8,7 +8,7 @@ a single aggregate pass (map-side partial aggregation).
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 # Catalog row issues and the condition that flags each, over projected rows.
@@ -62,3 +62,34 @@ def folder_variants(projected: DataFrame) -> DataFrame:
         )
         .where(F.col("spellings") > 1)
     )
+
+
+def audio_format_problems(rows: DataFrame, sample_rate: int = 16000, channels: int = 1) -> DataFrame:
+    """Rows (file, recording_id, audio) whose bytes aren't FLAC of the given format, with the problem.
+
+    ``problem`` is ``missing`` without bytes, ``not_flac`` without a readable header, else
+    ``format``; only then are sample_rate, channels and stream_seconds given.  Nothing but
+    the header is looked at: the marker, then the first block, which must be a stream
+    description of 34 bytes.  Its bytes 11 to 18 hold the rate (20 bits), the channels less
+    one (3), the sample size (5) and the number of samples (36).
+    """
+    header = F.when(F.octet_length("audio") >= 42, F.hex(F.substring("audio", 1, 26)))
+    fields = rows.select("file", "recording_id", F.col("audio").isNull().alias("missing"), header.alias("header"))
+    flac = F.coalesce(F.col("header").rlike("^664C6143[08]0000022"), F.lit(False))
+
+    def number(first: int, digits: int) -> Column:
+        return F.conv(F.substring("header", first, digits), 16, 10).cast("bigint")
+
+    rate, count, samples = number(37, 5), F.shiftright(number(42, 1), 1) + 1, number(44, 9)
+    problem = F.when(F.col("missing"), "missing").when(~flac, "not_flac").when((rate != sample_rate) | (count != channels), "format")
+    found = fields.withColumn("problem", problem).where(F.col("problem").isNotNull())
+    readable = F.col("problem") == "format"
+    seconds = F.when(readable & (rate > 0) & (samples > 0), F.try_divide(samples.cast("double"), rate.cast("double")))
+    return found.select(
+        "file",
+        "recording_id",
+        "problem",
+        F.when(readable, rate).alias("sample_rate"),
+        F.when(readable, count).alias("channels"),
+        seconds.alias("stream_seconds"),
+    )
