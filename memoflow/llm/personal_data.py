@@ -8,7 +8,8 @@ boundaries of the candidate and validates it.  Kinds, in order:
 - ``ip``: four dotted numbers of at most 255
 - ``card``: 12 to 19 digits, single blanks or hyphens between them, that pass the Luhn check
 - ``phone``: a plus sign and 9 to 15 digits
-- ``account``: an IBAN after the word IBAN, with valid check digits
+- ``account``: after a cue such as "IBAN =" or "Account no.", an IBAN with valid check
+  digits; after "routing", nine digits with a valid check digit
 - ``address``: a web address that carries a user name before its host
 
 Per kind, candidates do not overlap and the leftmost wins; one that fails its
@@ -42,13 +43,19 @@ PHONE = DIGITS | frozenset(" ().-")
 USER_INFO = ALPHANUMERIC | frozenset("._~%!$&'()*+,;=:-")
 HOST = DOMAIN_LABEL | {"."}
 
+ACCOUNT_CUES = ("iban", "account", "acct", "a/c", "konto", "routing")
+# What may stand between a cue and its number.
+SEPARATORS = frozenset(" \t\r\n\u00a0:=#.-")
+NUMBER_WORDS = frozenset(("no", "nr", "num", "number", "is"))
+
 Span = tuple[str, int, int]
 
 
 @lru_cache(maxsize=1)
 def _anchors() -> ahocorasick.Automaton:
     automaton = ahocorasick.Automaton()
-    for anchor in ("@", "+", "://", "IBAN", "Iban", "iban", *string.digits):
+    cues = {form for cue in ACCOUNT_CUES for form in (cue, cue.upper(), cue.capitalize())}
+    for anchor in ("@", "+", "://", *sorted(cues), *string.digits):
         automaton.add_word(anchor, "digit" if anchor in DIGITS else anchor.lower())
     automaton.make_automaton()
     return automaton
@@ -113,8 +120,23 @@ def _parse_phone(text: str, plus: int) -> Span | None:
     return ("phone", plus, end) if 9 <= sum(c in DIGITS for c in text[plus:end]) <= 15 else None
 
 
-def _parse_account(text: str, after_cue: int) -> Span | None:
-    start = _run(text, after_cue, frozenset(" :"))
+def _number_start(text: str, after_cue: int) -> int:
+    """Where the number announced by a cue begins, after separators and words like "no."."""
+    start = _run(text, after_cue, SEPARATORS)
+    # Letters before a digit belong to the number: NO and IS are countries too.
+    while text[start : (end := _run(text, start, ALPHANUMERIC))].lower() in NUMBER_WORDS:
+        start = _run(text, end, SEPARATORS)
+    return start
+
+
+def _parse_routing(text: str, start: int) -> Span | None:
+    end = _run(text, start, DIGITS)
+    if end - start != 9 or sum(int(d) * weight for d, weight in zip(text[start:end], (3, 7, 1) * 3)) % 10:
+        return None
+    return ("account", start, end)
+
+
+def _parse_account(text: str, start: int) -> Span | None:
     end, account = start, ""
     while text[end : end + 1] in ALPHANUMERIC and len(account) < 34:
         account += text[end]
@@ -162,7 +184,8 @@ def find_spans(text: str) -> list[Span]:
         elif anchor == "://":
             found = _parse_address(text, last + 1)
         else:
-            found = _parse_account(text, last + 1)
+            parse = _parse_routing if anchor == "routing" else _parse_account
+            found = parse(text, _number_start(text, last + 1))
         spans.append(found)
     return sorted((s for s in spans if s), key=lambda s: (s[1], KINDS.index(s[0])))
 

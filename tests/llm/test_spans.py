@@ -52,6 +52,17 @@ def test_accounts_addresses_and_masking():
     assert personal_data.find_spans("IBAN: DE88 3704 0044 0532 0130 00") == []
 
 
+def test_accounts_after_all_cues():
+    number = "DE89 3704 0044 0532 0130 00"
+    for cue in ("IBAN = ", "Iban\n", "iban: ", "Account no. ", "ACCOUNT NUMBER IS ", "acct #", "a/c no: IBAN ", "Konto-Nr. "):
+        text = f"pay to {cue}{number} now"
+        assert personal_data.find_spans(text) == [("account", 7 + len(cue), 7 + len(cue) + len(number))], cue
+    assert personal_data.find_spans("IBAN no. NO9386011117947") == [("account", 9, 24)]
+    assert personal_data.find_spans("Routing number: 021000021.") == [("account", 16, 25)]
+    for text in ("routing number: 021000022", "accounting 2024", "account", "IBAN no", "no. " * 9 + "account" + " no" * 99):
+        assert personal_data.find_spans(text) == []
+
+
 def test_personal_data_rows(spark):
     docs = spark.createDataFrame([(1, None), (2, ""), (3, "mail a@b.example"), (3, "mail a@b.example")], "doc_id long, text string")
     rows = sorted((r["id"], len(r["spans"])) for r in personal_data.personal_data(docs).collect())
