@@ -5,11 +5,13 @@ a word's features (the word itself, its affixes, its character n-grams and what
 a corpus-wide lexicon says about it) score each language, learned transitions
 say how likely the language stays the same, and the forward-backward algorithm
 gives the probability of each language for each word.  A text's language has
-the highest mean probability over its words, which is also its score.
+the highest mean probability over its words, which is also its score.  Its spans
+are runs of words with the same most probable language, from the first letter to
+the last in code points, with the mean probability as their score.
 
 Words are runs of letters.  A null text, or one without a
-letter, is ``und`` with score 0; so is every text if no labelled text was
-given.  Ties go to the first language by name.
+letter, is ``und`` with score 0 and has no spans; so is every text if no labelled
+text was given.  Ties go to the first language by name.
 """
 
 from __future__ import annotations
@@ -33,6 +35,8 @@ CHAIN = 32
 # counts the words of all of them.
 TEXTS_PER_LANGUAGE = 50
 STEPS = 40
+SPANS = "array<struct<lang: string, start: int, end: int, score: double>>"
+SPAN_TYPE = pa.struct([("lang", pa.string()), ("start", pa.int32()), ("end", pa.int32()), ("score", pa.float64())])
 
 
 @lru_cache(maxsize=1)
@@ -59,11 +63,13 @@ class Words:
     whole: np.ndarray  # feature of the word itself, also its place in the lexicon
     affixes: list[np.ndarray]  # per word: its first and its last three letters
     ngrams: list[np.ndarray]  # per letter: the bigram and the trigram around it
+    bounds: np.ndarray  # per word: where it starts and ends in its text
 
 
 def read_words(texts: list[str]) -> Words:
     """Find all words and their features in one pass over arrays."""
-    texts = [text.lower() for text in texts]
+    # The dotted capital I is the only letter that would become two.
+    texts = [text.replace("\u0130", "i").lower() for text in texts]
     codes = np.frombuffer(("\n\n" + "\n".join(texts) + "\n\n\n").encode("utf-32-le"), dtype=np.uint32).astype(np.uint64)
     codes = codes * _letters()[codes]  # 0 stands for any other character
     letters = np.flatnonzero(codes)
@@ -77,7 +83,9 @@ def read_words(texts: list[str]) -> Words:
     prefix = _hashed(1, codes[first], second, codes[first + 2] * (second > 0))
     suffix = _hashed(2, codes[last], last_but_one, codes[last - 2] * (last_but_one > 0))
     text_ends = np.cumsum([len(text) + 1 for text in texts]) + 2
-    return Words(np.searchsorted(text_ends, first, "right"), starts, _hashed(whole), [prefix, suffix], [_hashed(3, at, after), _hashed(before, at, after)])
+    text_of = np.searchsorted(text_ends, first, "right")
+    bounds = np.stack([first, last + 1], axis=1) - np.concatenate([[2], text_ends])[text_of, None]
+    return Words(text_of, starts, _hashed(whole), [prefix, suffix], [_hashed(3, at, after), _hashed(before, at, after)], bounds)
 
 
 @dataclass
@@ -186,16 +194,21 @@ def fit(texts: list[str], labels: list[str], languages: list[str], lexicon: np.n
     return Field(languages, lexicon.astype(np.float32), model.weights.astype(np.float32), model.transitions.astype(np.float32), model.lexicon_weight)
 
 
-def predict(model: Field, texts: list[str]) -> list[tuple[str, float]]:
-    """Language and score of each text."""
-    words = read_words(texts)
+def word_languages(model: Field, words: Words) -> np.ndarray:
+    """Probability of each language for each word."""
     if not model.languages or not len(words.starts):
-        return [(UNDETERMINED, 0.0)] * len(texts)
+        return np.zeros((0, len(model.languages)))
     chains = _chains(words.text_of)
-    filled = chains >= 0
     found, _ = forward_backward(_chain_scores(model.evidence(words), chains), model.transitions)
-    counts = np.bincount(words.text_of, minlength=len(texts))
-    sums = np.stack([np.bincount(words.text_of[chains[filled]], column, len(texts)) for column in found[filled].T], axis=1)
+    return found[chains >= 0]
+
+
+def text_languages(model: Field, text_of: np.ndarray, found: np.ndarray, texts: int) -> list[tuple[str, float]]:
+    """Language and score of each text."""
+    if not len(found):
+        return [(UNDETERMINED, 0.0)] * texts
+    counts = np.bincount(text_of, minlength=texts)
+    sums = np.stack([np.bincount(text_of, column, texts) for column in found.T], axis=1)
     means = sums / np.maximum(counts, 1)[:, None]
     return [
         (model.languages[k], min(float(mean[k]), 1.0)) if count else (UNDETERMINED, 0.0)
@@ -203,6 +216,22 @@ def predict(model: Field, texts: list[str]) -> list[tuple[str, float]]:
     ]
 
 
+def language_spans(model: Field, words: Words, found: np.ndarray, texts: int) -> pa.ListArray:
+    """Spans of each text: runs of words with the same most probable language."""
+    if not len(found):
+        return pa.array([[]] * texts, pa.list_(SPAN_TYPE))
+    best = found.argmax(axis=1)
+    changes = (np.diff(best, prepend=-1) != 0) | (np.diff(words.text_of, prepend=-1) != 0)
+    first = np.flatnonzero(changes)
+    last = np.append(first[1:], len(best)) - 1
+    scores = np.minimum(np.add.reduceat(found.max(axis=1), first) / (last - first + 1), 1.0)
+    langs = pa.array(np.array(model.languages, dtype=object)[best[first]], pa.string())
+    bounds = [words.bounds[first, 0], words.bounds[last, 1]]
+    spans = pa.StructArray.from_arrays([langs, *(pa.array(b, pa.int32()) for b in bounds), pa.array(scores)], fields=list(SPAN_TYPE))
+    ends = np.searchsorted(words.text_of[first], np.arange(texts + 1))
+    return pa.ListArray.from_arrays(pa.array(ends, pa.int32()), spans)
+
+
 def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Occurrences of each word feature per language in batches of (lang, text)."""
     for langs, texts in text_groups(batches):
@@ -238,13 +267,16 @@ def train(labelled: DataFrame, text_col: str = "text", lang_col: str = "lang", t
 
 
 def identify(docs: DataFrame, model: Field, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """Language of every text: (id, lang_pred, score)."""
+    """Language of every text and of its parts: (id, lang_pred, score, spans)."""
     shared = docs.sparkSession.sparkContext.broadcast(model)  # as large as the hashed tables
 
     def label(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         model = shared.value
         for keys, texts in text_groups(batches):
-            langs, scores = zip(*predict(model, texts))
-            yield pa.record_batch([pa.array(keys, pa.int64()), pa.array(langs, pa.string()), pa.array(scores, pa.float64())], ["id", "lang_pred", "score"])
+            words = read_words(texts)
+            found = word_languages(model, words)
+            langs, scores = zip(*text_languages(model, words.text_of, found, len(texts)))
+            columns = [pa.array(keys, pa.int64()), pa.array(langs, pa.string()), pa.array(scores, pa.float64())]
+            yield pa.record_batch([*columns, language_spans(model, words, found, len(texts))], ["id", "lang_pred", "score", "spans"])
 
-    return docs.select(F.col(id_col).cast("long"), F.col(text_col)).mapInArrow(label, "id long, lang_pred string, score double")
+    return docs.select(F.col(id_col).cast("long"), F.col(text_col)).mapInArrow(label, f"id long, lang_pred string, score double, spans {SPANS}")

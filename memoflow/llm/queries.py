@@ -79,7 +79,7 @@ def document_languages(spark: SparkSession, tables_dir: str) -> DataFrame:
     model = language_crf.train(documents.where(~F.col("held_out")))
     found = language_crf.identify(documents, model)
     held_out = F.crc32(F.col("id").cast("string")) % 3 == 1
-    return found.select(F.col("id").alias("doc_id"), held_out.alias("held_out"), "lang_pred", "score")
+    return found.select(F.col("id").alias("doc_id"), held_out.alias("held_out"), "lang_pred", "score", "spans")
 
 
 def mixed_sources(spark: SparkSession, tables_dir: str) -> DataFrame:

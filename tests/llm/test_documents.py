@@ -106,6 +106,14 @@ def test_language_of_held_out_and_switched_text(spark):
     words_read = language_crf.read_words([" ".join(words["aa"] * 3 + words["bb"] * 3)])
     scores, _ = language_crf.forward_backward(model.evidence(words_read)[None], model.transitions)
     assert scores[0].argmax(axis=1).tolist() == [0] * 12 + [1] * 12
+    parts = [" ".join(words[lang] * 3) for lang in ("aa", "bb", "aa")]
+    mixed = [(1, f"1 {parts[0]}, \u0130 {parts[1]}!"), (2, None), (3, parts[2])]
+    rows = language_crf.identify(spark.createDataFrame(mixed, "doc_id long, text string").coalesce(1), model).collect()
+    spans = {r["id"]: r["spans"] for r in rows}
+    assert [s["lang"] for s in spans[1]] == ["aa", "bb"] and spans[2] == []
+    assert [(s["lang"], s["start"], s["end"]) for s in spans[3]] == [("aa", 0, len(parts[2]))]
+    assert spans[1][0]["start"] == 2 and spans[1][1]["end"] == len(mixed[0][1]) - 1
+    assert all(0 < s["score"] <= 1 for found in spans.values() for s in found)
 
 
 def test_mix_reaches_targets(spark):
