@@ -2,9 +2,9 @@
 
     python -m memoflow report status_report --tables /data/tables
     python -m memoflow detect --catalog /data/catalog.parquet --shards /data/shards --published /data/pub
-    python -m memoflow process --shards /data/shards --media /data/media
+    python -m memoflow process --shards /data/shards [--media /mnt/phone] [--transcode]
     python -m memoflow publish --shards /data/shards --published /data/pub [--listing PAGES] [--force] [--keep]
-    python -m memoflow pass --catalog ... --shards ... --published ... --media ... [--log-dir DIR]
+    python -m memoflow pass --catalog ... --shards ... --published ... [--media DIR] [--log-dir DIR]
     python -m memoflow status --shards /data/shards
 """
 
@@ -13,11 +13,11 @@ from __future__ import annotations
 import argparse
 import sys
 
+from memoflow.functions.payload import ffmpeg_flac_transform, flac_tag_transform
 from memoflow.plans import catalog, detection, jobs, logs, payloads, publishing, shards
 from memoflow.session import local_session
 from memoflow.sinks.published import PublishedDataset
 from memoflow.sinks.shard_store import ShardStore
-from memoflow.sources.media import read_media
 
 REPORT_MODULES = (catalog, detection, shards, payloads, publishing, logs)
 
@@ -57,7 +57,8 @@ def main(argv: list[str] | None = None) -> int:
         if name in ("detect", "publish", "pass"):
             c.add_argument("--published", required=True)
         if name in ("process", "pass"):
-            c.add_argument("--media", required=True)
+            c.add_argument("--media", default="/", help="folder below which the recordings' paths lie")
+            c.add_argument("--transcode", action="store_true", help="transcode to FLAC with ffmpeg")
         if name in ("publish", "pass"):
             c.add_argument("--listing", help="Parquet table of listing pages (page_id, body)")
             c.add_argument("--keep", action="store_true")
@@ -91,6 +92,7 @@ def main(argv: list[str] | None = None) -> int:
         return 0
     target = PublishedDataset(spark, a.published) if hasattr(a, "published") else None
     listing = spark.read.parquet(a.listing) if getattr(a, "listing", None) else None
+    transform = ffmpeg_flac_transform() if getattr(a, "transcode", False) else flac_tag_transform
     if a.cmd == "detect":
         online = not a.offline and target.reachable()
         res = jobs.detect_new_recordings(
@@ -99,14 +101,14 @@ def main(argv: list[str] | None = None) -> int:
         )
         print(f"mode={res.mode} new_rows={res.row_count} first_shard={res.first_shard}")
     elif a.cmd == "process":
-        res = jobs.process_pending_payloads(store, read_media(spark, a.media))
+        res = jobs.process_pending_payloads(store, a.media, transform)
         res.counters.groupBy("status").sum("row_count").show()
     elif a.cmd == "publish":
         res = jobs.publish_ready_shards(store, target, listing, keep=a.keep, force=a.force)
         print("offline: nothing published" if res.offline else f"published_rows={res.row_count}")
     elif a.cmd == "pass":
         report = jobs.run_pass(
-            _catalog(spark, a.catalog), store, target, read_media(spark, a.media), listing,
+            _catalog(spark, a.catalog), store, target, a.media, listing, transform,
             keep=a.keep, log_dir=a.log_dir,
         )
         report.to_frame(spark).show(truncate=False)

@@ -2,7 +2,8 @@
 
 Work is selected from the data: a committed shard row is pending while its
 ``audio`` is null and it has an ``audio_path``.  Media files are matched by
-exact path.  The plan keeps blobs off the wire until needed:
+exact path.  From a media folder, the task that writes a shard opens its files
+(:func:`filled_rows`).  For media given as rows, blobs stay off the wire until needed:
 
 1. pending rows (ids and paths only) are matched against the media *listing*
    (``path``, ``length``; file content is pruned away), giving ``missing``;
@@ -22,6 +23,7 @@ from pyspark.sql import functions as F
 from memoflow.functions.payload import PayloadTransform, enrich_content, flac_tag_transform
 from memoflow.functions.transcript import STATUS_OK, embedded_transcript, transcript_envelope
 from memoflow.operators.known import committed
+from memoflow.sources.media import fill_row
 
 ROW_KEY = ["shard", "recording_id"]
 
@@ -101,6 +103,35 @@ def row_status(shards: DataFrame, media: DataFrame, results: DataFrame) -> DataF
     return joined.select(*ROW_KEY, status.alias("status"))
 
 
+def filled_rows(rows: DataFrame, folder: str, transform: PayloadTransform = flac_tag_transform) -> DataFrame:
+    """Shard rows with pending ones filled from the media files that they name below ``folder``.
+
+    Each task opens the files of its own rows, one at a time, and hands on one row at a time.
+    """
+
+    def fill(batches):
+        for batch in batches:
+            for place in range(len(batch)):
+                yield fill_row(batch.slice(place, 1), folder, transform)[0]
+
+    return rows.mapInArrow(fill, rows.schema)
+
+
+def filled_status(shards: DataFrame, files: DataFrame, unfilled: DataFrame) -> DataFrame:
+    """``status`` of each committed row, given the media files (path) found before a run and the rows still pending after it."""
+    paths = files.select(F.col("path").alias("audio_path"), F.lit(True).alias("_file"))
+    failed = unfilled.select("shard", "audio_path").distinct().withColumn("_failed", F.lit(True))
+    rows = committed(shards).select(*ROW_KEY, "audio_path", F.col("audio").isNotNull().alias("_has_audio"))
+    status = (
+        F.when(F.col("_has_audio"), "already")
+        .when(F.col("audio_path").isNull(), "no_path")
+        .when(F.col("_file").isNull(), "missing")
+        .when(F.col("_failed"), "failed")
+        .otherwise("processed")
+    )
+    return rows.join(paths, "audio_path", "left").join(failed, ["shard", "audio_path"], "left").select(*ROW_KEY, status.alias("status"))
+
+
 def expected_status(shards: DataFrame, media: DataFrame) -> DataFrame:
     """``status`` that each committed row will have after a payload run.
 
@@ -164,9 +195,8 @@ def file_envelopes(media: DataFrame) -> DataFrame:
 def merge_transcript(shards: DataFrame, media: DataFrame) -> DataFrame:
     """Committed rows with the catalog transcription overridden by a non-empty embedded one."""
     rows = committed(shards).select(*ROW_KEY, "audio_path", "transcription")
-    # Decode only files some row points to; orphan files never reach Python.
-    wanted = media.join(rows.select(F.col("audio_path").alias("path")).distinct(), "path", "left_semi")
-    good = file_transcripts(wanted).where((F.col("status") == STATUS_OK) & (F.col("transcript") != "")).select(
+    # Decoded where the files are read: only texts, never file contents, meet the rows.
+    good = file_transcripts(media).where((F.col("status") == STATUS_OK) & (F.col("transcript") != "")).select(
         F.col("path").alias("audio_path"), F.col("transcript").alias("_t")
     )
     rows = rows.join(good, "audio_path", "left")

@@ -31,6 +31,7 @@ from memoflow.sinks.published import PublishedDataset
 from memoflow.sinks.shard_store import ShardStore
 from memoflow.sources.catalog import check_required_columns, project_catalog
 from memoflow.sources.listing import remote_names
+from memoflow.sources.media import named_files
 
 MODE_FULL = "local+remote"
 MODE_LOCAL_ONLY = "local-only"
@@ -131,19 +132,22 @@ class ProcessResult:
 
 def process_pending_payloads(
     store: ShardStore,
-    media: DataFrame,
+    media: DataFrame | str,
     transform: PayloadTransform = flac_tag_transform,
     only_shards: DataFrame | None = None,
 ) -> ProcessResult:
     """Fill pending rows from media files; rewrite only shards that changed.
 
-    ``media`` has the ``binaryFile`` columns (path, length, content).  The
-    transform runs once per matched row (results are checkpointed), the row
-    status is frozen before any shard is replaced, and all touched shards are
-    replaced in one commit.  A failing row keeps its
-    null payload; re-running completes the rest and leaves filled rows alone.
-    ``only_shards`` (a frame of shard names) limits the run to those shards.
-    A shard with a damaged file is left as it is and listed in ``damaged``.
+    ``media`` is the folder below which the rows' paths lie (``/`` for absolute local
+    paths).  The task that writes a shard then opens its files, so media bytes move once,
+    from the file into the shard.  Media that arrive as rows, as from a stream, are given
+    as a frame with the ``binaryFile`` columns (path, length, content) instead, and are
+    joined with the rows.
+
+    The transform runs once per matched row, and all touched shards are replaced in one
+    commit.  A failing row keeps its null payload; re-running completes the rest and leaves
+    filled rows alone.  ``only_shards`` (a frame of shard names) limits the run to those
+    shards.  A shard with a damaged file is left as it is and listed in ``damaged``.
     """
     shards = store.read()
     if only_shards is not None:
@@ -152,16 +156,40 @@ def process_pending_payloads(
     shards = store.read_intact(damaged)
     if only_shards is not None:
         shards = shards.join(only_shards.select("shard").distinct(), "shard", "left_semi")
+    fill = _fill_from_folder if isinstance(media, str) else _fill_from_rows
+    status = fill(store, shards, media, transform)
+    processed, touched = status.where("status = 'processed'").agg(F.count("*"), F.count_distinct("shard")).first()
+    return ProcessResult(status, enrich.process_counters(status), processed, touched, damaged)
+
+
+def _fill_from_folder(store: ShardStore, shards: DataFrame, folder: str, transform: PayloadTransform) -> DataFrame:
+    """Fill rows in the tasks that write their shards; the status of every row."""
+    pending = enrich.pending_rows(shards).checkpoint(eager=True)
+    files = named_files(pending.select(F.col("audio_path").alias("path")), folder).checkpoint(eager=True)
+    found = pending.join(files.withColumnRenamed("path", "audio_path"), "audio_path")
+    touched = found.groupBy("shard").agg(F.sum("length").alias("bytes")).checkpoint(eager=True)
+    count, media_bytes = touched.agg(F.count("*"), F.sum("bytes")).first()
+    if not count:
+        return enrich.filled_status(shards, files, pending.limit(0)).checkpoint(eager=True)
+    rows = store.by_shard(shards.join(touched, "shard", "left_semi"), count, 2 * media_bytes)
+    job_id = store.stage(enrich.filled_rows(rows, folder, transform))
+    status = enrich.filled_status(shards, files, enrich.pending_rows(store.staged_rows(job_id))).checkpoint(eager=True)
+    # A shard in which every file failed has not changed.
+    store.commit(job_id, status.where("status = 'processed'"))
+    return status
+
+
+def _fill_from_rows(store: ShardStore, shards: DataFrame, media: DataFrame, transform: PayloadTransform) -> DataFrame:
+    """Fill rows by a join with media contents; the status of every row."""
     results = enrich.payload_results(shards, media, transform).checkpoint(eager=True)
     status = enrich.row_status(shards, media, results).checkpoint(eager=True)
     added = F.octet_length("new_audio").cast("long") + F.octet_length("new_original")
     touched = results.where(F.col("new_audio").isNotNull()).groupBy("shard").agg(F.sum(added).alias("added"))
-    n_touched, payload_bytes = touched.agg(F.count("*"), F.sum("added")).first()
-    if n_touched:
+    count, payload_bytes = touched.agg(F.count("*"), F.sum("added")).first()
+    if count:
         rewrite = enrich.merge_results(shards.join(touched, "shard", "left_semi"), results)
-        store.replace(rewrite.select(*SHARD_COLUMNS), shards=n_touched, payload_bytes=payload_bytes)
-    processed = status.where(F.col("status") == "processed").count()
-    return ProcessResult(status, enrich.process_counters(status), processed, n_touched, damaged)
+        store.replace(rewrite.select(*SHARD_COLUMNS), shards=count, payload_bytes=payload_bytes)
+    return status
 
 
 @dataclass
@@ -309,7 +337,7 @@ def run_pass(
     catalog: DataFrame | Callable[[], DataFrame],
     store: ShardStore,
     target: PublishedDataset,
-    media: DataFrame,
+    media: DataFrame | str,
     listing_pages: DataFrame | None,
     transform: PayloadTransform = flac_tag_transform,
     keep: bool = False,

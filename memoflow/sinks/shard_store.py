@@ -68,7 +68,7 @@ class ShardStore:
             w = w.option("parquet.block.row.count.limit", str(self.rows_per_row_group))
         return w
 
-    def _by_shard(self, rows: DataFrame, shards: int | None = None, payload_bytes: int | None = None) -> DataFrame:
+    def by_shard(self, rows: DataFrame, shards: int | None = None, payload_bytes: int | None = None) -> DataFrame:
         """Rows hash-partitioned by shard, sorted by key.
 
         The partition count is explicit so adaptive coalescing does not fold
@@ -193,26 +193,46 @@ class ShardStore:
         groups; shards rewritten with payloads get small row groups (see
         :meth:`replace`).
         """
-        self._writer(self._by_shard(rows, shards), small_row_groups=False).mode("append").parquet(self.root)
+        self._writer(self.by_shard(rows, shards), small_row_groups=False).mode("append").parquet(self.root)
 
     def replace(self, rows: DataFrame, shards: int | None = None, payload_bytes: int | None = None) -> None:
         """Replace exactly the shards present in ``rows``, all of them or none.
 
-        Replaced shards carry payloads and are written with small row groups
-        (one row each by default), so a reader can fetch one payload at a time
-        and an ``audio IS NULL`` filter skips every filled row by statistics.
+        ``rows`` may be read from this store.  Shards absent from ``rows`` are left
+        byte-identical.  See :meth:`stage` and :meth:`commit`.
+        """
+        self.commit(self.stage(self.by_shard(rows, shards, payload_bytes)))
+
+    def stage(self, rows: DataFrame) -> str:
+        """Write new versions of shards into a staging folder, and return its name.
 
-        ``rows`` may be read from this store: they are written into a staging
-        folder, and the old files stay in place until everything is written.
-        One commit record then names the new and the old files.  Only their
-        names, one or two per shard, pass through Spark's driver, as in any
-        Spark commit.  Shards absent from ``rows`` are left byte-identical.
+        The rows of one shard must sit in one partition.  Replaced shards carry
+        payloads and are written with small row groups (one row each by default), so a
+        reader can fetch one payload at a time and an ``audio IS NULL`` filter skips
+        every filled row by statistics.
         """
         self.finish_commits()
-        root, job_id = fs.qualified(self.spark, self.root), uuid.uuid4().hex
-        staging = f"{STAGING_DIR}/{job_id}"
-        self._writer(self._by_shard(rows, shards, payload_bytes)).parquet(f"{self.root}/{staging}")
+        job_id = uuid.uuid4().hex
+        self._writer(rows.select(*SHARD_COLUMNS)).parquet(f"{self.root}/{STAGING_DIR}/{job_id}")
+        return job_id
+
+    def staged_rows(self, job_id: str) -> DataFrame:
+        """Rows written by :meth:`stage`."""
+        folder = f"{self.root}/{STAGING_DIR}/{job_id}"
+        return self.spark.read.schema(SHARD_SCHEMA).option("basePath", folder).parquet(folder).select(*SHARD_COLUMNS)
+
+    def commit(self, job_id: str, shards: DataFrame | None = None) -> None:
+        """Let staged shards (all, or those named in ``shards``) replace the old ones, and discard the rest.
+
+        The old files stay in place until one commit record names the new and the old
+        files.  Only their names, one or two per shard, pass through Spark's driver, as in
+        any Spark commit.
+        """
+        root, staging = fs.qualified(self.spark, self.root), f"{STAGING_DIR}/{job_id}"
         new = self._files(f"{self.root}/{staging}")
+        if shards is not None:
+            shard = F.url_decode(F.regexp_extract("folder", r"shard=(.*)", 1))
+            new = new.withColumn("shard", shard).join(shards.select("shard").distinct(), "shard", "left_semi").drop("shard")
         old = self._files(self.root).join(new.select("folder").distinct(), "folder", "left_semi")
         moves = old.select("name", F.concat(F.lit(f"_replaced/{job_id}/"), "name")).union(
             new.select(F.concat(F.lit(f"{staging}/"), "name"), "name")
