@@ -11,7 +11,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from memoflow.plans import detection, jobs, publishing
-from memoflow.schema import PUBLISHED_ROW_SCHEMA
+from memoflow.schema import PUBLISHED_ROW_SCHEMA, SHARD_COLUMNS
 from memoflow.sinks import commits, published
 from memoflow.sinks.published import PublishedDataset
 from memoflow.sinks.shard_store import ShardStore
@@ -195,3 +195,17 @@ def test_unparsable_pages_are_kept_aside(spark, scratch):
     names = publishing.listing_resolve_to(spark, scratch, f"{scratch}/aside").collect()
     assert [r["name"] for r in names] == ["a.parquet"]
     assert [r["page_id"] for r in spark.read.parquet(f"{scratch}/aside").collect()] == [2]
+
+
+def test_interrupted_append_is_completed_by_the_next_reader(spark, scratch, monkeypatch):
+    store = ShardStore(spark, f"{scratch}/shards")
+    stop_before(monkeypatch, "shard_0002")
+    with pytest.raises(Exception, match="stopped for the test"):
+        jobs.detect_new_recordings(catalog(spark, range(1, 10)), store, no_published(spark), shard_rows=3)
+    monkeypatch.undo()
+    # Names that a folder can't have as they are, and no name at all.
+    names = ["a b%/=é", None]
+    store.append(store.read().limit(1).select(F.explode(F.lit(names)).alias("shard"), *SHARD_COLUMNS[1:]))
+    rows = ShardStore(spark, store.root).all_rows().collect()
+    assert sorted(r["recording_id"] for r in rows if (r["shard"] or "").startswith("shard_")) == list(range(1, 10))
+    assert {r["shard"] for r in rows} == {"shard_0001", "shard_0002", "shard_0003", *names}
