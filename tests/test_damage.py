@@ -209,3 +209,15 @@ def test_interrupted_append_is_completed_by_the_next_reader(spark, scratch, monk
     rows = ShardStore(spark, store.root).all_rows().collect()
     assert sorted(r["recording_id"] for r in rows if (r["shard"] or "").startswith("shard_")) == list(range(1, 10))
     assert {r["shard"] for r in rows} == {"shard_0001", "shard_0002", "shard_0003", *names}
+
+
+def test_known_recordings_and_names_of_a_store(spark, scratch):
+    store = ShardStore(spark, f"{scratch}/shards")
+    jobs.detect_new_recordings(catalog(spark, range(1, 9)), store, no_published(spark), shard_rows=2)
+    store.append(store.read().where("shard = 'shard_0004'").withColumn("shard", F.lit("shard_0004_tmp")))
+    store.retire(store.read().where("shard = 'shard_0003'"))
+    with open(glob.glob(f"{store.root}/shard=shard_0002/*.parquet")[0], "wb") as file:
+        file.write(b"made-up text instead of a table")
+    ids, names = store.known()
+    assert sorted(map(tuple, ids.collect())) == [("shard_0001", 1), ("shard_0001", 2), ("shard_0004", 7), ("shard_0004", 8)]
+    assert {r["shard"] for r in names.collect()} == {"shard_0001", "shard_0002", "shard_0003", "shard_0004", "shard_0004_tmp"}
