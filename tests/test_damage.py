@@ -221,3 +221,26 @@ def test_known_recordings_and_names_of_a_store(spark, scratch):
     ids, names = store.known()
     assert sorted(map(tuple, ids.collect())) == [("shard_0001", 1), ("shard_0001", 2), ("shard_0004", 7), ("shard_0004", 8)]
     assert {r["shard"] for r in names.collect()} == {"shard_0001", "shard_0002", "shard_0003", "shard_0004", "shard_0004_tmp"}
+
+
+def test_survey_tells_payloads_and_damage(spark, scratch):
+    store = ShardStore(spark, f"{scratch}/shards")
+    jobs.detect_new_recordings(catalog(spark, range(1, 10)), store, no_published(spark), shard_rows=3)
+    jobs.process_pending_payloads(store, media_for(spark, [1, 4, 5, 6]))
+    damage(store.root, "shard_0002")
+    filled = {(r["shard"], r["recording_id"]): r["audio"] is not None for r in store.survey(pending=True).rows.collect()}
+    assert filled == {("shard_000%d" % (1 + (k - 1) // 3), k): k in (1, 4, 5, 6) for k in range(1, 10)}
+    survey = store.survey(pending=False)
+    assert {r["shard"] for r in survey.damaged.collect()} == {"shard_0002"}
+    assert sorted(r["recording_id"] for r in store.rows_of(survey, survey.rows).collect()) == [1, 2, 3, 7, 8, 9]
+
+
+def test_jobs_leave_small_files_to_tasks(spark, scratch, monkeypatch):
+    """Payload runs and publishing never list or scan the store with a reader that takes a task for a few files."""
+    store, target = ShardStore(spark, f"{scratch}/shards"), PublishedDataset(spark, f"{scratch}/published")
+    jobs.detect_new_recordings(catalog(spark, range(1, 7)), store, no_published(spark), shard_rows=3)
+    monkeypatch.setattr(ShardStore, "written_rows", lambda *_: 1 / 0)
+    assert jobs.process_pending_payloads(store, media_for(spark, range(1, 7))).processed == 6
+    assert jobs.publish_ready_shards(store, target, None).row_count == 6
+    monkeypatch.setattr(PublishedDataset, "read", lambda *_: 1 / 0)
+    assert sorted(r["recording_id"] for r in target.ids().collect()) == [1, 2, 3, 4, 5, 6]
