@@ -7,6 +7,7 @@ from pathlib import Path
 
 import pyarrow as pa
 import pyarrow.parquet as pq
+from pyspark.sql import functions as F
 
 from memoflow.plans import file_store, jobs
 from memoflow.sinks.published import METADATA_KEY, PublishedDataset
@@ -148,3 +149,12 @@ def test_broken_shard_does_not_show_its_old_rows(spark, scratch):
     broken.with_name(f".{broken.name}.crc").unlink(missing_ok=True)
     broken.write_bytes(b"not a table")
     assert {r["shard"] for r in shards.read().collect()} == {"shard_0002"}
+
+
+def test_files_of_one_folder_are_opened_by_many_tasks(spark, scratch):
+    os.makedirs(f"{scratch}/many")
+    for number in range(40):
+        pq.write_table(pa.table({"recording_id": [number, None]}), f"{scratch}/many/{number}.parquet")
+    ids = file_store.recording_ids(listed_files(spark, f"{scratch}/many", levels=1))
+    assert sorted(r["ids"][0] for r in ids.collect()) == list(range(40))
+    assert ids.select(F.spark_partition_id().alias("task")).distinct().count() > 1
