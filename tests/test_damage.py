@@ -244,3 +244,13 @@ def test_jobs_leave_small_files_to_tasks(spark, scratch, monkeypatch):
     assert jobs.publish_ready_shards(store, target, None).row_count == 6
     monkeypatch.setattr(PublishedDataset, "read", lambda *_: 1 / 0)
     assert sorted(r["recording_id"] for r in target.ids().collect()) == [1, 2, 3, 4, 5, 6]
+
+
+def test_whole_rows_are_those_of_readers(spark, scratch):
+    store = ShardStore(spark, f"{scratch}/shards")
+    jobs.detect_new_recordings(catalog(spark, range(1, 7)), store, no_published(spark), shard_rows=2)
+    jobs.process_pending_payloads(store, media_for(spark, [1, 2, 3]))
+    store.retire(store.read().where("shard = 'shard_0001'"))
+    rows = store.contents().orderBy("recording_id").collect()
+    assert [r["recording_id"] for r in rows] == [3, 4, 5, 6]
+    assert rows == store.read().orderBy("recording_id").collect()
