@@ -173,16 +173,22 @@ def unchanged_shards(shards: DataFrame, *published: DataFrame) -> DataFrame:
     return res.where(F.col("has_local") & F.col("has_remote")).select("shard", "unchanged")
 
 
-def publish_plan_forced(shards: DataFrame, published: DataFrame, rows_of: Callable[[DataFrame], DataFrame] | None = None) -> DataFrame:
+def publish_plan_forced(
+    shards: DataFrame,
+    published: DataFrame,
+    rows_of: Callable[[DataFrame], DataFrame] | None = None,
+    files: DataFrame | None = None,
+) -> DataFrame:
     """Per ready shard: row_count and action ('unchanged' or 'publish').
 
     Unchanged means the published file of the same name holds the same
     multiset of (recording_id, audio bytes, original bytes).  Where ``shards`` has no
-    payloads, ``rows_of`` returns the whole rows of named shards.
+    payloads, ``rows_of`` returns the whole rows of named shards.  ``files`` names the
+    published files (file), where that is cheaper than to find them in the rows.
     """
     ready = ready_rows(shards)
     keys = ["recording_id", "h_audio", "h_original"]
-    names = ready_shards(shards).select("shard").join(_published_names(published), "shard", "left_semi")
+    names = ready_shards(shards).select("shard").join(_published_names(published if files is None else files), "shard", "left_semi")
     local = _local_hashes(rows_of(names) if rows_of else _of_shards(ready, names)).select("shard", *keys)
     remote = counterpart_rows(names, published).select("shard", *keys)
     res = _multiset_equal(local, remote, keys).where(F.col("has_local"))

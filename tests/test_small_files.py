@@ -51,3 +51,13 @@ def test_small_files_are_read_at_once(tmp_path, monkeypatch):
         assert [len(table) for table in files.row_tables(file)] == [9]
         monkeypatch.setattr(files, "BATCH_BYTES", 1)
         assert [len(table) for table in files.row_tables(file)] == [1] * 9
+
+
+def test_forced_publish_reads_published_files_in_tasks(spark, scratch):
+    shards = ShardStore(spark, f"{scratch}/own")
+    target = PublishedDataset(spark, f"{scratch}/target")
+    jobs.detect_new_recordings(catalog(spark, range(1, 7)), shards, no_published(spark), shard_rows=3)
+    jobs.process_pending_payloads(shards, media_for(spark, range(1, 7)))
+    target.read = None
+    runs = [jobs.publish_ready_shards(shards, target, None, keep=True, force=True).plan.collect() for _ in range(2)]
+    assert [{r["action"] for r in run} for run in runs] == [{"publish"}, {"unchanged"}]
