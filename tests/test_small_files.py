@@ -53,6 +53,16 @@ def test_small_files_are_read_at_once(tmp_path, monkeypatch):
         assert [len(table) for table in files.row_tables(file)] == [1] * 9
 
 
+def test_repair_and_refresh_scan_no_published_files_with_spark(spark, scratch):
+    target = published(spark, scratch)
+    repaired = jobs.repair_published(target.contents(), target)
+    assert "data/shard_" not in formatted(repaired) and "Scan parquet" not in formatted(repaired)
+    assert repaired.count() == 2
+    read = []
+    target.read = lambda *args: read.append(args)
+    assert upkeep.refresh_published_metadata(catalog(spark, [5]), target).count() == 2 and not read
+
+
 def test_forced_publish_reads_published_files_in_tasks(spark, scratch):
     shards = ShardStore(spark, f"{scratch}/own")
     target = PublishedDataset(spark, f"{scratch}/target")
