@@ -53,6 +53,14 @@ def test_small_files_are_read_at_once(tmp_path, monkeypatch):
         assert [len(table) for table in files.row_tables(file)] == [1] * 9
 
 
+def test_extraction_opens_no_row_group_of_small_files(spark, scratch, monkeypatch):
+    target = published(spark, scratch)
+    groups = []
+    monkeypatch.setattr(pq.ParquetFile, "read_row_group", lambda *args, **options: groups.append(args))
+    names = [name for name, _ in archive._payloads(f"{target.root}/data/shard_0003.parquet")]
+    assert names.count("recording_5.flac") == 1 and not groups
+
+
 def test_repair_and_refresh_scan_no_published_files_with_spark(spark, scratch):
     target = published(spark, scratch)
     repaired = jobs.repair_published(target.contents(), target)
