@@ -79,3 +79,16 @@ def test_forced_publish_reads_published_files_in_tasks(spark, scratch):
     target.read = None
     runs = [jobs.publish_ready_shards(shards, target, None, keep=True, force=True).plan.collect() for _ in range(2)]
     assert [{r["action"] for r in run} for run in runs] == [{"publish"}, {"unchanged"}]
+
+
+def test_arriving_media_are_stored_by_many_tasks(spark, scratch, monkeypatch):
+    os.makedirs(f"{scratch}/tasks")
+
+    def seen(root):
+        Path(f"{scratch}/tasks/{TaskContext.get().partitionId()}").touch()
+        return commits.file_system(root)
+
+    monkeypatch.setattr(media, "file_system", seen)
+    arrived = spark.range(40).coalesce(1).select(F.format_string("/a/%d.m4a", "id").alias("path"), F.lit(b"made up").alias("content"))
+    media.store_media(arrived, f"{scratch}/media")
+    assert len(os.listdir(f"{scratch}/media/a")) == 40 and len(os.listdir(f"{scratch}/tasks")) > 1
