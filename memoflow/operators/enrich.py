@@ -17,12 +17,14 @@ with exactly that path), ``failed`` (the transform raised), ``processed``.
 
 from __future__ import annotations
 
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from memoflow.functions.payload import PayloadTransform, enrich_content, flac_tag_transform
 from memoflow.functions.transcript import STATUS_OK, embedded_transcript, transcript_envelope
 from memoflow.operators.known import committed
+from memoflow.sources.files import BATCH_BYTES
 from memoflow.sources.media import fill_row
 
 ROW_KEY = ["shard", "recording_id"]
@@ -106,13 +108,21 @@ def row_status(shards: DataFrame, media: DataFrame, results: DataFrame) -> DataF
 def filled_rows(rows: DataFrame, folder: str, transform: PayloadTransform = flac_tag_transform) -> DataFrame:
     """Shard rows with pending ones filled from the media files that they name below ``folder``.
 
-    Each task opens the files of its own rows, one at a time, and hands on one row at a time.
+    Each task opens the files of its own rows, one at a time.  Small rows are handed on
+    together, since passing on a batch costs more than filling a row.
     """
 
     def fill(batches):
+        filled, size = [], 0
         for batch in batches:
             for place in range(len(batch)):
-                yield fill_row(batch.slice(place, 1), folder, transform)[0]
+                filled.append(fill_row(batch.slice(place, 1), folder, transform)[0])
+                size += filled[-1].nbytes
+                if size >= BATCH_BYTES:
+                    yield from pa.Table.from_batches(filled).combine_chunks().to_batches()
+                    filled, size = [], 0
+        if filled:
+            yield from pa.Table.from_batches(filled).combine_chunks().to_batches()
 
     return rows.mapInArrow(fill, rows.schema)
 

@@ -10,6 +10,7 @@ import pyarrow.parquet as pq
 from pyspark import TaskContext
 from pyspark.sql import functions as F
 
+from memoflow.operators import enrich
 from memoflow.plans import archive, jobs, upkeep
 from memoflow.sinks import commits
 from memoflow.sinks.published import PublishedDataset
@@ -92,3 +93,27 @@ def test_arriving_media_are_stored_by_many_tasks(spark, scratch, monkeypatch):
     arrived = spark.range(40).coalesce(1).select(F.format_string("/a/%d.m4a", "id").alias("path"), F.lit(b"made up").alias("content"))
     media.store_media(arrived, f"{scratch}/media")
     assert len(os.listdir(f"{scratch}/media/a")) == 40 and len(os.listdir(f"{scratch}/tasks")) > 1
+
+
+class OneTask:
+    """Takes the place of a frame and returns what a function makes of its one batch."""
+
+    schema = None
+
+    def __init__(self, batch):
+        self.batch = batch
+
+    def mapInArrow(self, function, schema):
+        return list(function([self.batch]))
+
+
+def test_small_filled_rows_are_handed_on_together(tmp_path, monkeypatch):
+    for key in range(3):
+        (tmp_path / f"{key}.m4a").write_bytes(b"made up %d" % key)
+    empty = {name: pa.nulls(4, kind) for name, kind in {"audio": pa.binary(), "audio_original": pa.binary(), "transcription": pa.string()}.items()}
+    rows = OneTask(pa.record_batch({"audio_path": [f"/{key}.m4a" for key in range(4)], **empty}))
+    filled = enrich.filled_rows(rows, str(tmp_path))
+    assert [len(batch) for batch in filled] == [4]
+    assert filled[0].column("audio_original").to_pylist() == [b"made up 0", b"made up 1", b"made up 2", None]
+    monkeypatch.setattr(enrich, "BATCH_BYTES", 1)
+    assert [len(batch) for batch in enrich.filled_rows(rows, str(tmp_path))] == [1] * 4
