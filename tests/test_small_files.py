@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from memoflow.operators import enrich
 from memoflow.plans import archive, jobs, upkeep
-from memoflow.sinks import commits
+from memoflow.sinks import commits, shard_store
 from memoflow.sinks.published import PublishedDataset
 from memoflow.sinks.shard_store import ShardStore
 from memoflow.sources import files, media
@@ -117,3 +117,12 @@ def test_small_filled_rows_are_handed_on_together(tmp_path, monkeypatch):
     assert filled[0].column("audio_original").to_pylist() == [b"made up 0", b"made up 1", b"made up 2", None]
     monkeypatch.setattr(enrich, "BATCH_BYTES", 1)
     assert [len(batch) for batch in enrich.filled_rows(rows, str(tmp_path))] == [1] * 4
+
+
+def test_survey_checks_small_shards_at_once(tmp_path, monkeypatch):
+    path = str(tmp_path / "a.parquet")
+    pq.write_table(pa.table({"recording_id": [1, 2], "audio": [b"made up", None], "audio_path": ["/a", "/b"]}), path, row_group_size=1)
+    groups = []
+    monkeypatch.setattr(pq.ParquetFile, "read_row_group", lambda *args, **options: groups.append(args))
+    found = OneTask(pa.record_batch({"shard": ["shard_0001"], "paths": [[path]]})).mapInArrow(shard_store._survey(True, True), None)
+    assert found[0].column("filled").to_pylist() == [True, False] and not groups
